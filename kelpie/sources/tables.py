@@ -12,3 +12,25 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan ``<base>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(table_path(base, name))
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
+    """A Parquet table (a folder of files, or one file) as a file stream.
+
+    A folder is read in file arrival order; a single file is read through
+    its folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
