@@ -319,3 +319,28 @@ def mlp_year_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     tr, te = errors(train), errors(test)
     return _metrics_frame(spark, [("train_mse", tr["mse"]), ("test_mse", te["mse"]), ("test_r2", te["r2"])])
+
+
+# ------------------------------------------------------- training logs
+
+def batch_epochs(batches: DataFrame) -> DataFrame:
+    """Per run and epoch: unweighted means over batches of loss (NaN left
+    out) and accuracy (correct / rows) for the train and dev phases, and the
+    number of batches of each."""
+    unique = batches.dropDuplicates(["run_id", "epoch", "phase", "batch"])
+    loss = F.when(~F.isnan("loss"), F.col("loss"))
+    acc = F.try_divide(F.col("correct").cast("double"), F.col("rows").cast("double"))
+    aggs = []
+    for phase in ("train", "dev"):
+        is_phase = F.col("phase") == phase
+        aggs += [F.avg(F.when(is_phase, loss)).alias(f"{phase}_loss"),
+                 F.avg(F.when(is_phase, acc)).alias(f"{phase}_accuracy"),
+                 F.count_if(is_phase).alias(f"{phase}_batches")]
+    out = unique.groupBy("run_id", "epoch").agg(*aggs)
+    return out.select("run_id", "epoch", "train_loss", "dev_loss", "train_accuracy", "dev_accuracy",
+                      "train_batches", "dev_batches")
+
+
+def epoch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and dev loss and accuracy per run and epoch from the batch log."""
+    return batch_epochs(read_table(spark, tables_dir, "training_batches"))
