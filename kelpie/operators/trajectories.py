@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from kelpie.functions import arrays as A
 from kelpie.functions.random import seeded_uniform
 from kelpie.operators.scan import ordered_scan
+from kelpie.session import materialize
 
 EPISODE = "episode_id"
 STEP = "step"
@@ -154,7 +155,8 @@ def categorical_log_prob(scores: Column, action: Column) -> Column:
 
 def episode_numbers(episodes: DataFrame) -> DataFrame:
     """Episodes numbered 0, 1, ... per run by (started_at, episode_id)."""
-    numbered = ordered_scan(episodes, ["run_id"], ["started_at", EPISODE], number="episode_number")
+    numbered = ordered_scan(materialize(episodes, "episodes"), ["run_id"], ["started_at", EPISODE],
+                            number="episode_number")
     return numbered.withColumn("episode_number", F.col("episode_number") - 1)
 
 

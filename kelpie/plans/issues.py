@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kelpie.functions import messages as MSG
 from kelpie.operators.scan import ordered_scan
+from kelpie.session import materialize
 from kelpie.sources.tables import read_table
 
 BOARD_COLUMNS = ["key", "issue", "status", "assignee"]
@@ -43,7 +44,8 @@ def apply_posts(board: DataFrame, forms: DataFrame) -> DataFrame:
     events = forms.where(((F.col("metadata") == "existing") & F.col("key").isNotNull())
                          | (F.col("metadata") == "new"))
     events = events.withColumn("is_new", (F.col("metadata") == "new").cast("long"))
-    counted = ordered_scan(events, [], ["seq"], sums={"c": F.col("is_new")})
+    counted = materialize(ordered_scan(materialize(events, "issue-events"), [], ["seq"],
+                                       sums={"c": F.col("is_new")}), "issue-counts")
     offsets = ordered_scan(counted, [], ["seq"], maxes={
         "m": F.when(F.col("is_new") == 0, F.col("key").cast("long") - F.col("c"))})
     seed_max = board.select(F.coalesce(F.max("key"), F.lit(0)).cast("long")).scalar()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kelpie.functions import chess as C
 from kelpie.operators.scan import assign_ids
+from kelpie.session import materialize
 from kelpie.sources import documents as D
 
 LOAD_ORDER = ["landed_at", "source_file", "file_pos", "record_id"]
@@ -228,7 +229,7 @@ def load_games(game_texts: DataFrame, player_table: DataFrame, tournament_table:
         candidates = candidates.join(
             stored.select("white_player_id", "black_player_id", "game_date"),
             ["white_player_id", "black_player_id", "game_date"], "left_anti")
-    winners = first_of_each_game(candidates)
+    winners = materialize(first_of_each_game(candidates), "accepted-games")
     numbered = assign_ids(winners, LOAD_ORDER, "game_id", start=start_id)
     duplicates = (classified.where(F.col("reason").isNull())
                   .join(winners.select("record_id"), "record_id", "left_anti")

@@ -71,3 +71,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize(df, label: str):
+    """Writes ``df`` once as Parquet in a new folder under the checkpoint
+    root and returns the table read back.
+
+    Cuts the lineage: later jobs (and tasks re-run after an executor loss)
+    read the written table instead of recomputing the plan above it.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
