@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that
+"""Each query with DuckDB SQL in kelpie/plans/sql returns the same rows as DuckDB running that
 SQL over the same Parquet tables."""
 
 import importlib
