@@ -100,6 +100,10 @@ class Network:
         if mean:
             total /= max(n, 1)
             d_out = d_out / max(n, 1)
+        return total, self.backward(acts, masks, d_out)
+
+    def backward(self, acts, masks, d_out: np.ndarray) -> list[np.ndarray]:
+        """Gradients of all weights and biases given the output gradient."""
         gws, gbs = [None] * len(self.weights), [None] * len(self.biases)
         delta = d_out
         for i in range(len(self.weights) - 1, -1, -1):
@@ -110,7 +114,7 @@ class Network:
                 if masks[i - 1] is not None:
                     delta = delta * masks[i - 1]
                 delta = delta * (acts[i] > 0)
-        return total, gws + gbs
+        return gws + gbs
 
 
 class Adam:
@@ -277,3 +281,68 @@ def predict(df: DataFrame, net: Network, features: Sequence[str], out_col: str =
         out_col, T.ArrayType(T.DoubleType()) if multi else T.DoubleType())])
     return df.select(*keep, *[c for c in feats if c not in keep]).mapInArrow(run, schema)
 
+
+
+def _stack(col: pa.Array) -> np.ndarray:
+    return np.stack([np.asarray(v, dtype=np.float64) for v in col.to_pylist()])
+
+
+def q_gradient_sums(df: DataFrame, online: Network, target: Network, gamma: float):
+    """Half squared TD error and its gradient, summed over logged steps.
+
+    Targets ``r + gamma * (1 - done) * max_a Q_target(s', a)`` come from the
+    target network inside the same task; only sums reach the driver.
+    """
+
+    def run(batches):
+        total, grads, n = 0.0, None, 0
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x, xn = _stack(b.column("state")), _stack(b.column("next_state"))
+            a = b.column("action").to_numpy(zero_copy_only=False).astype(np.int64)
+            r = b.column("reward").to_numpy(zero_copy_only=False).astype(np.float64)
+            d = b.column("done").to_numpy(zero_copy_only=False).astype(np.float64)
+            q_next, _, _ = target.forward(xn)
+            y = r + gamma * (1.0 - d) * q_next.max(axis=1)
+            out, acts, masks = online.forward(x)
+            idx = np.arange(x.shape[0])
+            err = out[idx, a] - y
+            d_out = np.zeros_like(out)
+            d_out[idx, a] = err
+            g = online.backward(acts, masks, d_out)
+            total += float(0.5 * (err ** 2).sum())
+            n += x.shape[0]
+            grads = g if grads is None else [u + w for u, w in zip(grads, g)]
+        yield _blob((total, grads, n))
+
+    parts = _collect_blobs(df.select("state", "action", "reward", "next_state", "done").mapInArrow(run, _BLOB_SCHEMA))
+    total = sum(p[0] for p in parts)
+    n = sum(p[2] for p in parts)
+    grads = None
+    for p in parts:
+        if p[1] is not None:
+            grads = p[1] if grads is None else [u + w for u, w in zip(grads, p[1])]
+    return total, grads, n
+
+
+def fit_q(df: DataFrame, state_size: int, actions: int, hidden: Sequence[int] = (64, 64), gamma: float = 0.99,
+          lr: float = 1e-3, iterations: int = 100, sync_every: int = 20, seed: int = 42):
+    """Fitted Q-iteration on logged transitions with a periodically copied
+    target network; each iteration is one full-batch Adam step (one Spark
+    job).  Returns the online network and per-iteration (loss, synced)."""
+    cached = df.select("state", "action", "reward", "next_state", "done").persist()
+    online = Network.init([state_size, *hidden, actions], "linear", seed)
+    target = Network([state_size, *hidden, actions], "linear")
+    target.set_params([p.copy() for p in online.params()])
+    opt = Adam(online.params(), lr)
+    history = []
+    for it in range(1, iterations + 1):
+        total, grads, n = q_gradient_sums(cached, online, target, gamma)
+        online.set_params(opt.step(online.params(), [g / n for g in grads]))
+        synced = it % sync_every == 0
+        if synced:
+            target.set_params([p.copy() for p in online.params()])
+        history.append((it, total / n, synced))
+    cached.unpersist()
+    return online, history

@@ -212,3 +212,13 @@ def elite_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     cands = log.groupBy("run_id", "episode_id").agg(F.sum("reward").alias("score"),
                                                     F.avg("action").alias("candidate"))
     return M.elite_refit(cands, "run_id", "score", "candidate", 10, 0.01)
+
+
+def fitted_q_iteration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Q-network (64, 64) trained on logged cartpole steps against a target
+    network copied every 20 iterations; mean half squared TD error per
+    iteration."""
+    from kelpie.operators.networks import fit_q
+    log = _agents(steps(spark, tables_dir), "cartpole_dqn", "cartpole_c51")
+    _, history = fit_q(log, 4, 2, (64, 64), 0.99, 1e-3, 100, 20, SEED)
+    return spark.createDataFrame(history, "iteration int, loss double, target_synced boolean")

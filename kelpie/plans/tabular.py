@@ -344,3 +344,16 @@ def batch_epochs(batches: DataFrame) -> DataFrame:
 def epoch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and dev loss and accuracy per run and epoch from the batch log."""
     return batch_epochs(read_table(spark, tables_dir, "training_batches"))
+
+
+def batch_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every complete song row with a previously saved model: the
+    year forest is fitted on the train split, saved under the checkpoint
+    root, loaded back and applied to all rows."""
+    from pyspark.ml import PipelineModel
+    train, _ = _split_tracks(spark, tables_dir)
+    path = scratch_dir(spark, "year-model")
+    M.fit_forest(train, TRACK_FEATURES, "year", seed=SEED).write().overwrite().save(path)
+    model = PipelineModel.load(path)
+    scored = M.predict_forest(model, complete_tracks(spark, tables_dir), TRACK_FEATURES)
+    return scored.select("line_no", "year", "prediction")
