@@ -216,41 +216,61 @@ def expected_values(logits: Column, support: Sequence[float]) -> Column:
     return F.transform(logits, lambda row: A.dot(A.softmax(row), z))
 
 
-def _projection_udf(support: Sequence[float], gamma: float):
-    vmin, vmax, n = float(support[0]), float(support[-1]), len(support)
+def _project(mass: np.ndarray, r: np.ndarray, d: np.ndarray, z: np.ndarray, gamma: float) -> np.ndarray:
+    """Rows of ``mass`` over support ``z`` projected through reward and discount."""
+    vmin, vmax, n = float(z[0]), float(z[-1]), len(z)
     dz = (vmax - vmin) / (n - 1)
-    z = np.asarray(support, dtype=np.float64)
     atoms = np.arange(n, dtype=np.float64)
+    moved = np.where(d[:, None], np.clip(r[:, None], vmin, vmax), np.clip(r[:, None] + gamma * z[None, :], vmin, vmax))
+    b = (moved - vmin) / dz
+    mass = np.where(d[:, None], np.eye(1, n, 0)[0][None, :], mass)
+    weight = np.maximum(0.0, 1.0 - np.abs(b[:, :, None] - atoms[None, None, :]))
+    return np.einsum("rj,rji->ri", mass, weight)
+
+
+def _softmax_rows(x: np.ndarray) -> np.ndarray:
+    e = np.exp(x - x.max(axis=-1, keepdims=True))
+    return e / e.sum(axis=-1, keepdims=True)
+
+
+def _projection_udf(support: Sequence[float], gamma: float, from_logits: bool):
+    z = np.asarray(support, dtype=np.float64)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def project(probs: pd.Series, reward: pd.Series, done: pd.Series) -> pd.Series:
+    def project(values: pd.Series, reward: pd.Series, done: pd.Series) -> pd.Series:
         out = []
-        r = reward.to_numpy(dtype=np.float64)
-        d = done.to_numpy(dtype=bool)
-        for start in range(0, len(probs), 1024):
-            p = np.stack([np.asarray(v, dtype=np.float64) for v in probs.iloc[start:start + 1024]])
-            rr, dd = r[start:start + 1024, None], d[start:start + 1024, None]
-            moved = np.where(dd, np.clip(rr, vmin, vmax), np.clip(rr + gamma * z[None, :], vmin, vmax))
-            b = (moved - vmin) / dz
-            mass = np.where(dd, np.eye(1, n, 0)[0][None, :], p)
-            weight = np.maximum(0.0, 1.0 - np.abs(b[:, :, None] - atoms[None, None, :]))
-            out.extend(np.einsum("rj,rji->ri", mass, weight))
+        r_all = reward.to_numpy(dtype=np.float64)
+        d_all = done.to_numpy(dtype=bool)
+        for start in range(0, len(values), 1024):
+            chunk = values.iloc[start:start + 1024]
+            if from_logits:
+                # (rows, actions, atoms): best action by expected value, first on ties.
+                logits = np.stack([np.stack([np.asarray(a, dtype=np.float64) for a in v]) for v in chunk])
+                probs = _softmax_rows(logits)
+                best = np.argmax(probs @ z, axis=1)
+                mass = probs[np.arange(len(chunk)), best]
+            else:
+                mass = np.stack([np.asarray(v, dtype=np.float64) for v in chunk])
+            r, d = r_all[start:start + 1024], d_all[start:start + 1024]
+            out.extend(_project(mass, r, d, z, gamma))
         return pd.Series(out)
 
     return project
 
 
 def project_distribution(df: DataFrame, probs: str, reward: str, done: str, gamma: float,
-                         support: Sequence[float], out: str = "target") -> DataFrame:
+                         support: Sequence[float], out: str = "target", from_logits: bool = False) -> DataFrame:
     """Categorical projection onto the support, added as column ``out``.
 
     Each atom moves to ``clip(r + gamma * z)`` (to ``clip(r)`` with mass 1
     when done) and splits its mass between its two neighbours with the
     triangular weight ``max(0, 1 - |b - i|)``, which also covers exact hits.
+    With ``from_logits`` the input column holds per-action atom logits and
+    the mass is the softmax of the action with the largest expected value.
     The atoms x atoms weighting is matrix work, so it runs as a vectorized
     pandas UDF over Arrow batches rather than as nested SQL lambdas.
     """
-    udf = _projection_udf(support, gamma)
+    udf = _projection_udf(support, gamma, from_logits)
     return df.withColumn(out, udf(F.col(probs), F.col(reward).cast("double"), F.col(done)))
 
 

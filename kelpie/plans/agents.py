@@ -168,11 +168,7 @@ def expected_q_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = steps(spark, tables_dir).where(F.col("next_logits").isNotNull())
-    log = log.withColumn("_next_q", R.expected_values(F.col("next_logits"), SUPPORT))
-    log = log.withColumn("_next_logits", F.get("next_logits", A.argmax("_next_q")))
-    log = log.withColumn("_next_p", A.softmax("_next_logits"))
-    out = R.project_distribution(log, "_next_p", "reward", "done", 0.99, SUPPORT)
-    return out.drop("_next_q", "_next_logits", "_next_p")
+    return R.project_distribution(log, "next_logits", "reward", "done", 0.99, SUPPORT, from_logits=True)
 
 
 def distribution_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
