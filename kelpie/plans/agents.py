@@ -24,13 +24,14 @@ SUPPORT = R.atom_support(-10.0, 10.0, 51)
 SOLVED_AT = 199.5
 
 
-def steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The transition log with one row per (episode_id, step)."""
-    return R.dedupe_steps(read_table(spark, tables_dir, "transitions"))
-
-
-def _agents(df: DataFrame, *agents: str) -> DataFrame:
-    return df.where(F.col("agent").isin(*agents))
+def steps(spark: SparkSession, tables_dir: str, *agents: str) -> DataFrame:
+    """The transition log with one row per (episode_id, step), optionally of
+    some agents only; the agent filter runs before the dedup so it reaches
+    the Parquet scan (an episode belongs to one agent)."""
+    log = read_table(spark, tables_dir, "transitions")
+    if agents:
+        log = log.where(F.col("agent").isin(*agents))
+    return R.dedupe_steps(log)
 
 
 def transition_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,11 +54,11 @@ def discounted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def horizon_discounted_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Molecule reward discounted by the steps left before the 40-step horizon."""
-    return R.horizon_discount(_agents(steps(spark, tables_dir), "molecule_ppo"), 0.9, 40)
+    return R.horizon_discount(steps(spark, tables_dir, "molecule_ppo"), 0.9, 40)
 
 
 def _td(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = _agents(steps(spark, tables_dir), "pendulum_ac", "molecule_ppo")
+    log = steps(spark, tables_dir, "pendulum_ac", "molecule_ppo")
     return R.td_errors(log, R.by_agent(GAMMA), R.by_agent(REWARD_SCALE, 1.0))
 
 
@@ -67,7 +68,7 @@ def td_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gae(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = _agents(steps(spark, tables_dir), "molecule_ppo")
+    log = steps(spark, tables_dir, "molecule_ppo")
     td = R.td_errors(log, R.by_agent(GAMMA), R.by_agent(REWARD_SCALE, 1.0)).select(
         "episode_id", "step", "delta")
     with_delta = log.join(td, ["episode_id", "step"], "left")
@@ -99,7 +100,7 @@ def clipped_policy_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 def actor_critic_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per molecule episode: policy loss -sum(G_norm * logp) and mean Huber
     value loss of V against G_norm."""
-    log = _agents(steps(spark, tables_dir), "molecule_ppo")
+    log = steps(spark, tables_dir, "molecule_ppo")
     ret = R.discounted_returns(log, F.lit(GAMMA["molecule_ppo"]))
     used = ret.where(F.col("logp").isNotNull() & F.col("value").isNotNull() & F.col("return_norm").isNotNull())
     return used.groupBy("episode_id").agg(
@@ -148,7 +149,7 @@ def exploration_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def q_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Q-learning target and half squared error for each cartpole step."""
-    log = _agents(steps(spark, tables_dir), "cartpole_dqn", "cartpole_c51")
+    log = steps(spark, tables_dir, "cartpole_dqn", "cartpole_c51")
     return R.q_targets(log, 0.99)
 
 
@@ -182,8 +183,8 @@ def distribution_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     proj = _projection(spark, tables_dir)
     logp = A.log_softmax(F.get("logits", F.col("action").cast("int")))
     loss = -A.dot("target", logp)
-    return proj.select("run_id", loss.alias("loss")).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("steps"), F.avg("loss").alias("loss"))
+    losses = proj.select("run_id", loss.alias("loss")).where(F.col("loss").isNotNull())
+    return losses.groupBy("run_id").agg(F.count(F.lit(1)).alias("steps"), F.avg("loss").alias("loss"))
 
 
 def replay_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def replay_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def choose_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Epsilon-greedy action per cartpole step with its episode's rate."""
-    log = _agents(steps(spark, tables_dir), "cartpole_dqn", "cartpole_c51").where(F.col("q").isNotNull())
+    log = steps(spark, tables_dir, "cartpole_dqn", "cartpole_c51").where(F.col("q").isNotNull())
     eps = exploration_schedule(spark, tables_dir).select("episode_id", "eps_episode")
     return R.epsilon_greedy(log.join(eps, "episode_id"), "q", F.col("eps_episode"), SEED)
 
@@ -215,6 +216,6 @@ def fitted_q_iteration(spark: SparkSession, tables_dir: str) -> DataFrame:
     network copied every 20 iterations; mean half squared TD error per
     iteration."""
     from kelpie.operators.networks import fit_q
-    log = _agents(steps(spark, tables_dir), "cartpole_dqn", "cartpole_c51")
+    log = steps(spark, tables_dir, "cartpole_dqn", "cartpole_c51")
     _, history = fit_q(log, 4, 2, (64, 64), 0.99, 1e-3, 100, 20, SEED)
     return spark.createDataFrame(history, "iteration int, loss double, target_synced boolean")
