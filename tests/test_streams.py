@@ -55,3 +55,23 @@ def test_race_streams_equal_batch(spark, sf001):
     active = run_active_clients(spark, sf001, path=_flat_files(folder), work_dir=tempfile.mkdtemp(),
                                 max_files_per_trigger=1).collect()
     assert_same_rows(active, RC.active_client_table(msgs, batch_latest).collect())
+
+
+def test_game_ingest_stream_equals_batch(spark, sf001):
+    from kelpie.plans import chess
+    from kelpie.streaming.games import run_game_ingest
+    texts = read_table(spark, sf001, "game_texts")
+    folder = tempfile.mkdtemp(prefix="games-")
+    rows = texts.orderBy("landed_at", "source_file", "file_pos", "record_id").collect()
+    size = (len(rows) + 2) // 3
+    for i in range(3):
+        spark.createDataFrame(rows[i * size:(i + 1) * size], texts.schema).coalesce(1).write.parquet(
+            os.path.join(folder, f"part-{i:03d}"))
+        os.utime(os.path.join(folder, f"part-{i:03d}"), (1000 + i, 1000 + i))
+    work = tempfile.mkdtemp(prefix="ingest-")
+    tables = run_game_ingest(spark, sf001, path=folder + "/*/*.parquet", work_dir=work, max_files_per_trigger=1)
+    assert len(tables.committed()) == 3
+    assert_same_rows(tables.read(spark, "Games").collect(), chess.warehouse_games(spark, sf001).collect())
+    assert_same_rows(tables.read(spark, "GameTurns").collect(), chess.warehouse_game_turns(spark, sf001).collect())
+    again = run_game_ingest(spark, sf001, path=folder + "/*/*.parquet", work_dir=work)
+    assert again.read(spark, "Games").count() == tables.read(spark, "Games").count()
