@@ -30,13 +30,18 @@ def normalized(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _close(u, w) -> bool:
+    if isinstance(u, float) and isinstance(w, float):
+        return math.isclose(u, w, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(u, tuple) and isinstance(w, tuple):
+        return len(u) == len(w) and all(_close(a, b) for a, b in zip(u, w))
+    return u == w
+
+
 def assert_same_rows(spark_rows, other_rows):
     a, b = normalized(spark_rows), normalized(other_rows)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
         assert len(x) == len(y)
         for u, w in zip(x, y):
-            if isinstance(u, float) and isinstance(w, float):
-                assert math.isclose(u, w, rel_tol=1e-6, abs_tol=1e-6), (x, y)
-            else:
-                assert u == w, (x, y)
+            assert _close(u, w), (x, y)
