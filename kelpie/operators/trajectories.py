@@ -185,7 +185,7 @@ def trailing_mean(episodes: DataFrame, n: int = 100) -> DataFrame:
 def exploration_rates(episodes: DataFrame) -> DataFrame:
     """Episode- and frame-based exploration rates; ``first_frame`` counts the
     run's steps in earlier-numbered episodes (an exclusive running sum)."""
-    framed = ordered_scan(episodes, ["run_id"], ["episode_number"],
+    framed = ordered_scan(materialize(episodes, "numbered-episodes"), ["run_id"], ["episode_number"],
                           sums={"first_frame": F.col("steps")}, exclusive=True)
     return framed.select(
         "run_id", EPISODE, "episode_number", F.col("first_frame").cast("long").alias("first_frame"),

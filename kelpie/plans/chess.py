@@ -13,6 +13,7 @@ from kelpie.functions import chess as C
 from kelpie.operators.ranking import rank_by_points, top_k_per_group
 from kelpie.operators.scan import ordered_scan
 from kelpie.plans import warehouse as W
+from kelpie.session import materialize
 from kelpie.sources import documents as D
 from kelpie.sources.tables import read_table
 
@@ -88,11 +89,11 @@ def time_control_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("time_control", C.time_class("time_control").alias("time_class"), "records"))
 
 
-def _player_sides(games: DataFrame) -> DataFrame:
+def _player_sides(games: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each game twice: once from White's side, once from Black's."""
-    white = games.select("game_id", "time_class", "result",
+    white = games.select("game_id", "time_class", "result", *extra,
                          F.col("white_player_id").alias("player_id"), F.lit(True).alias("is_white"))
-    black = games.select("game_id", "time_class", "result",
+    black = games.select("game_id", "time_class", "result", *extra,
                          F.col("black_player_id").alias("player_id"), F.lit(False).alias("is_white"))
     sides = white.unionByName(black)
     won = (F.col("is_white") & (F.col("result") == "W")) | (~F.col("is_white") & (F.col("result") == "B"))
@@ -106,10 +107,8 @@ def tournament_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tournament and player: games, wins, draws, losses, points and rank
     (1 + players of the tournament with strictly more points)."""
     load = game_load(spark, tables_dir)
-    sides = _player_sides(load.links.join(load.games, "game_id"))
-    per_player = (load.links.join(load.games, "game_id").select("game_id", "url_id")
-                  .join(sides, "game_id")
-                  .groupBy("url_id", "player_id")
+    sides = _player_sides(load.links.join(load.games, "game_id"), ("url_id",))
+    per_player = (sides.groupBy("url_id", "player_id")
                   .agg(F.count(F.lit(1)).alias("games"), F.sum("win").cast("long").alias("wins"),
                        F.sum("draw").cast("long").alias("draws"),
                        F.sum("loss").cast("long").alias("losses"))
@@ -159,7 +158,7 @@ def tournament_game_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
               .join(white, "white_player_id").join(black, "black_player_id")
               .select("url_id", "game_id", "white_username", "black_username",
                       C.decode_result("result").alias("result_text")))
-    numbered = ordered_scan(linked, ["url_id"], ["game_id"], number="game_number")
+    numbered = ordered_scan(materialize(linked, "linked-games"), ["url_id"], ["game_id"], number="game_number")
     return numbered.select(
         "url_id", F.col("game_number").cast("int").alias("game_number"), "game_id",
         "white_username", "black_username", "result_text",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kelpie.functions import messages as MSG
 from kelpie.operators.scan import ordered_scan
+from kelpie.session import materialize
 from kelpie.sources.tables import read_table
 
 STATE_COLUMNS = ["room", "client", "seq", "ts", "x", "y", "vx", "vy", "rt", "thrust_on"]
@@ -89,7 +90,8 @@ def target_hit_table(parsed: DataFrame) -> DataFrame:
     written = F.when(F.col("target_id").isNotNull(), F.struct(
         F.col("msg_id").alias("m"), F.col("target_x").alias("tx"), F.col("target_y").alias("ty"),
         F.col("target_r").alias("tr")))
-    scanned = ordered_scan(valid, ["room"], ["ts", "msg_id"], lasts={"t": written}, exclusive=True)
+    scanned = ordered_scan(materialize(valid, "valid-states"), ["room"], ["ts", "msg_id"], lasts={"t": written},
+                           exclusive=True)
     dist = F.hypot(F.col("x") - F.col("t.tx"), F.col("y") - F.col("t.ty"))
     hits = scanned.where(F.col("t").isNotNull()).withColumn("distance", dist)
     return hits.where(F.col("distance") < F.col("t.tr")).select(
