@@ -146,3 +146,19 @@ def export_warehouse_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "warehouse")
     wh = load_warehouse(spark, tables_dir, f"{root}/tables")
     return export_tables(spark, wh, f"{root}/xml")
+
+
+def refresh_players_version(spark: SparkSession, wh: Warehouse, tables_dir: str) -> str:
+    """Applies every stats document to the stored Players and writes the
+    result as a new table version next to the old one, which stays
+    readable; returns the new version's path.  Parquet tables are not
+    updated in place."""
+    from kelpie.plans.chess import refresh_ratings
+    api = read_table(spark, tables_dir, "api_docs")
+    refreshed = refresh_ratings(wh.read("Players"), api)
+    stored = wh.read("Players").drop("daily_rating", "rapid_rating", "blitz_rating", "bullet_rating")
+    new = stored.join(refreshed.drop("username"), "player_id").select(
+        *[c.split(" ")[0] for c in SCHEMAS["Players"].split(", ")], "rating_updated_at")
+    path = f"{wh.root}/Players_versions/{uuid.uuid4().hex[:12]}"
+    new.write.parquet(path)
+    return path

@@ -193,3 +193,34 @@ def test_request_parts(spark):
     assert tuple(rows[0]) == ("POST", "HTTP/1.1", 5, "key=1", 302)
     assert tuple(rows[1]) == ("GET", "HTTP/1.1", None, "", 200)
     assert tuple(rows[2]) == (None, None, None, "", 200)
+
+
+def test_read_pgn_files_and_matrix(spark, tmp_path):
+    # Made-up PGN file with two games for the test.
+    pgn = '[Event "A"]\n[White "x"]\n\n1. e4 e5 1-0\n\n[Event "B"]\n[White "y"]\n\n1. d4 *\n'
+    (tmp_path / "g.pgn").write_text(pgn)
+    from kelpie.sources.files import read_matrix, read_pgn_files
+    rows = read_pgn_files(spark, str(tmp_path / "g.pgn")).orderBy("file_pos").collect()
+    assert [r["file_pos"] for r in rows] == [1, 2]
+    assert rows[0]["pgn"].startswith('[Event "A"]') and rows[1]["pgn"].startswith('[Event "B"]')
+    (tmp_path / "m.txt").write_text(" 0.1  0.2\n\n0.3\tx\n")
+    m = read_matrix(spark, str(tmp_path / "m.txt"), ["x", "y"]).collect()
+    assert [tuple(r) for r in m] == [(0.1, 0.2), (0.3, None)]
+
+
+def test_metrics(spark):
+    from kelpie.operators.metrics import classification_metrics, tolerance_accuracy
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.5)], "y double, prediction double")
+    assert tolerance_accuracy(df, "y") == 0.5
+    lp = spark.createDataFrame([(0, [math.log(0.6), math.log(0.4)]), (1, [math.log(0.5), math.log(0.5)])],
+                               "y int, lp array<double>")
+    m = classification_metrics(lp, "y", "lp")
+    assert m["accuracy"] == 0.5 and m["nll"] == pytest.approx(-(math.log(0.6) + math.log(0.5)) / 2)
+
+
+def test_refreshed_players_written_as_new_version(spark, sf001, tmp_path):
+    from kelpie.plans import loader as L
+    wh = L.load_warehouse(spark, sf001, str(tmp_path / "wh"))
+    before = wh.read("Players").count()
+    path = L.refresh_players_version(spark, wh, sf001)
+    assert spark.read.parquet(path).count() == before and wh.read("Players").count() == before
