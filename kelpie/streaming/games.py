@@ -26,12 +26,12 @@ STREAM_TABLES = ("Games", "GameTurns", "TournamentGames", "GameRejects")
 class BatchTables:
     """Per-batch folders of the streamed tables with commit markers."""
 
-    def __init__(self, root: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self.commits = SnapshotStore(f"{self.root}/_batches")
+        self.commits = SnapshotStore(spark, f"{self.root}/_batches")
 
     def committed(self, before: int | None = None) -> list[int]:
-        ids = sorted(self.commits._versions())
+        ids = self.commits.versions()
         return [i for i in ids if before is None or i < before]
 
     def read(self, spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def run_game_ingest(spark: SparkSession, tables_dir: str, path: str | None = Non
     tournaments = spark.read.parquet(f"{dims}/tournaments")
     schema = read_table(spark, tables_dir, "game_texts").schema
     source = stream_table(spark, path or table_path(tables_dir, "game_texts"), schema, max_files_per_trigger)
-    tables = BatchTables(f"{work_dir}/tables")
+    tables = BatchTables(spark, f"{work_dir}/tables")
     query = (source.writeStream.foreachBatch(ingest_writer(tables, players, tournaments))
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())

@@ -46,7 +46,7 @@ def run_board_stream(spark: SparkSession, tables_dir: str, posts_path: str | Non
     posts_path = posts_path or table_path(tables_dir, "issue_posts")
     schema = read_table(spark, tables_dir, "issue_posts").schema
     seed = read_table(spark, tables_dir, "issue_board").select(*I.BOARD_COLUMNS)
-    store = SnapshotStore(f"{work_dir}/board")
+    store = SnapshotStore(spark, f"{work_dir}/board")
     stream = stream_table(spark, posts_path, schema, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(board_batch_writer(store, seed))
              .option("checkpointLocation", f"{work_dir}/checkpoint")

@@ -65,7 +65,7 @@ def latest_state_stream(messages: DataFrame) -> DataFrame:
 def run_latest_states(spark: SparkSession, tables_dir: str, path: str | None = None,
                       work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work_dir = work_dir or scratch_dir(spark, "latest-states")
-    store = SnapshotStore(f"{work_dir}/snapshot")
+    store = SnapshotStore(spark, f"{work_dir}/snapshot")
     _run(latest_state_stream(_source(spark, tables_dir, path, max_files_per_trigger)),
          _merge_writer(store, "client"), work_dir)
     out = store.latest(spark)
@@ -82,7 +82,7 @@ def room_target_stream(messages: DataFrame) -> DataFrame:
 def run_room_targets(spark: SparkSession, tables_dir: str, path: str | None = None,
                      work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work_dir = work_dir or scratch_dir(spark, "room-targets")
-    store = SnapshotStore(f"{work_dir}/snapshot")
+    store = SnapshotStore(spark, f"{work_dir}/snapshot")
     _run(room_target_stream(_source(spark, tables_dir, path, max_files_per_trigger)),
          _merge_writer(store, "room"), work_dir)
     out = store.latest(spark)
@@ -142,7 +142,7 @@ def active_client_stream(messages: DataFrame) -> DataFrame:
 def run_active_clients(spark: SparkSession, tables_dir: str, path: str | None = None,
                        work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work_dir = work_dir or scratch_dir(spark, "active-clients")
-    store = SnapshotStore(f"{work_dir}/snapshot")
+    store = SnapshotStore(spark, f"{work_dir}/snapshot")
     source = _source(spark, tables_dir, path, max_files_per_trigger)
     _run(active_client_stream(source), _merge_writer(store, "client", lambda df: df.where(~F.col("closed"))),
          work_dir)

@@ -1,67 +1,64 @@
 """Versioned snapshots written by ``foreachBatch`` sinks.
 
-Snapshot ``n`` lives in ``<root>/v=<n>`` and is committed by a small JSON
-marker ``<root>/_commits/<n>.json`` written after the data.  Readers only
-see committed versions, so a batch that failed half-way is invisible and is
-simply rewritten when Spark retries it with the same batch id.  Old
-versions stay readable.
+Snapshot ``n`` lives in ``<root>/v=<n>`` and is committed by a small marker
+dataset ``<root>/_commits/<n>`` written after the data (Spark writes it with
+a ``_SUCCESS`` file).  Readers only see committed versions, so a batch that
+failed half-way is invisible and is simply rewritten when Spark retries it
+with the same batch id.  Old versions stay readable.  Paths go through the
+Hadoop FileSystem API, so any shared file system the cluster names works.
 """
 
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
-
-
 class SnapshotStore:
     """Committed table versions under one folder."""
 
-    def __init__(self, root: str):
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = root.rstrip("/")
 
     def _commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def _versions(self) -> dict[int, dict]:
-        local = _local(self._commit_dir())
-        if local is None:
-            raise NotImplementedError("snapshot commits need a file-system path")
-        if not os.path.isdir(local):
-            return {}
-        out = {}
-        for name in os.listdir(local):
-            if name.endswith(".json"):
-                with open(os.path.join(local, name)) as fh:
-                    out[int(name[:-5])] = json.load(fh)
-        return out
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def versions(self) -> list[int]:
+        fs, cdir = self._fs_path(self._commit_dir())
+        if not fs.exists(cdir):
+            return []
+        out = []
+        for status in fs.listStatus(cdir):
+            name = status.getPath().getName()
+            if name.isdigit() and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS")):
+                out.append(int(name))
+        return sorted(out)
+
+    def meta(self, version: int) -> dict:
+        text = self.spark.read.text(f"{self._commit_dir()}/{version}").first()
+        return json.loads(text[0]) if text else {}
 
     def meta_before(self, batch_id: int) -> dict:
-        earlier = [v for v in self._versions() if v < batch_id]
-        return self._versions()[max(earlier)] if earlier else {}
+        earlier = [v for v in self.versions() if v < batch_id]
+        return self.meta(max(earlier)) if earlier else {}
 
     def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        earlier = [v for v in self._versions() if v < batch_id]
+        earlier = [v for v in self.versions() if v < batch_id]
         return spark.read.parquet(f"{self.root}/v={max(earlier)}") if earlier else None
 
     def latest(self, spark: SparkSession) -> DataFrame | None:
-        versions = self._versions()
+        versions = self.versions()
         return spark.read.parquet(f"{self.root}/v={max(versions)}") if versions else None
 
     def commit(self, df: DataFrame, batch_id: int, meta: dict | None = None) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-        local = _local(self._commit_dir())
-        os.makedirs(local, exist_ok=True)
-        tmp = os.path.join(local, f".{batch_id}.json.tmp")
-        with open(tmp, "w") as fh:
-            json.dump(meta or {}, fh)
-        os.replace(tmp, os.path.join(local, f"{batch_id}.json"))
+        marker = self.spark.createDataFrame([(json.dumps(meta or {}),)], "value string").coalesce(1)
+        marker.write.mode("overwrite").text(f"{self._commit_dir()}/{batch_id}")
