@@ -47,3 +47,14 @@ def dot(a: Column | str, b: Column | str) -> Column:
 def normalize_channels(pixels: Column | str, mean: float = 0.5, std: float = 0.5) -> Column:
     """Pixel bytes to [0, 1], then ``(x - mean) / std`` for every value."""
     return F.transform(_c(pixels), lambda x: (x.cast("double") / 255.0 - mean) / std)
+
+
+def normalize_image(pixels: Column | str, means: tuple[float, ...] = (0.5, 0.5, 0.5),
+                    stds: tuple[float, ...] = (0.5, 0.5, 0.5), channel_size: int = 32 * 32) -> Column:
+    """Channel-major image bytes (3 x 32 x 32 by default) to [0, 1], then
+    ``(x - mean_c) / std_c`` with each channel's own mean and deviation."""
+    mean_arr = F.array(*[F.lit(float(m)) for m in means])
+    std_arr = F.array(*[F.lit(float(s)) for s in stds])
+    return F.transform(_c(pixels), lambda x, i: (
+        (x.cast("double") / 255.0 - F.get(mean_arr, F.floor(i / channel_size).cast("int")))
+        / F.get(std_arr, F.floor(i / channel_size).cast("int"))))
