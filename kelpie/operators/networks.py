@@ -16,13 +16,13 @@ handful of numbers; Spark brings only those, and the weights, to the driver.
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -146,41 +146,55 @@ def _batch_arrays(batch: pa.RecordBatch, features: Sequence[str], label: str):
     return x, y
 
 
-_BLOB_SCHEMA = "part binary"
+_VEC_SCHEMA = "k long, v double"
 
 
-def _blob(obj) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"part": pickle.dumps(obj)}], schema=pa.schema([("part", pa.binary())]))
+def _flatten(arrays: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.ravel(a) for a in arrays]) if arrays else np.zeros(0)
 
 
-def _collect_blobs(df: DataFrame) -> list:
-    return [pickle.loads(r["part"]) for r in df.collect()]
+def _unflatten(vec: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
+    out, pos = [], 0
+    for a in like:
+        out.append(vec[pos:pos + a.size].reshape(a.shape))
+        pos += a.size
+    return out
+
+
+def _emit(vec: np.ndarray) -> pa.RecordBatch:
+    """One task's vector as (index, value) rows."""
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(len(vec), dtype=np.int64)), pa.array(vec)],
+                                      names=["k", "v"])
+
+
+def _sum_vectors(emitted: DataFrame, size: int) -> np.ndarray:
+    """Element-wise sum of every task's vector, done by Spark: partial sums
+    on the map side, one shuffle, and a single vector to the driver however
+    many tasks ran."""
+    out = np.zeros(size)
+    for r in emitted.groupBy("k").agg(F.sum("v").alias("v")).collect():
+        out[r["k"]] = r["v"]
+    return out
 
 
 def gradient_sums(df: DataFrame, net: Network, features: Sequence[str], label: str, loss: str):
     """Loss and gradient sums over all rows, plus the row count."""
     feats, lab = list(features), label
+    like = net.params()
+    size = 2 + sum(a.size for a in like)
 
     def run(batches):
-        total, grads, n = 0.0, None, 0
+        vec = np.zeros(size)
         for b in batches:
             if b.num_rows == 0:
                 continue
             x, y = _batch_arrays(b, feats, lab)
             l, g = net.loss_and_grads(x, y, loss, mean=False)
-            total += l
-            n += x.shape[0]
-            grads = g if grads is None else [a + c for a, c in zip(grads, g)]
-        yield _blob((total, grads, n))
+            vec += np.concatenate([[l, x.shape[0]], _flatten(g)])
+        yield _emit(vec)
 
-    parts = _collect_blobs(df.select(*feats, lab).mapInArrow(run, _BLOB_SCHEMA))
-    total = sum(p[0] for p in parts)
-    n = sum(p[2] for p in parts)
-    grads = None
-    for p in parts:
-        if p[1] is not None:
-            grads = p[1] if grads is None else [a + c for a, c in zip(grads, p[1])]
-    return total, grads, n
+    vec = _sum_vectors(df.select(*feats, lab).mapInArrow(run, _VEC_SCHEMA), size)
+    return float(vec[0]), _unflatten(vec[2:], like), int(round(vec[1]))
 
 
 def fit_full_batch(df: DataFrame, features: Sequence[str], label: str, sizes: Sequence[int], head: str,
@@ -243,16 +257,21 @@ def fit_mini_batch(df: DataFrame, features: Sequence[str], label: str, sizes: Se
                 l, g = local.loss_and_grads(x[idx], y[idx], loss, dropout=dropout, rng=rng)
                 local.set_params(opt.step(local.params(), g))
                 losses.append(l)
-            yield _blob((local.params(), opt.m, opt.v, opt.t, x.shape[0], losses))
-
-        parts = _collect_blobs(cached.mapInArrow(run, _BLOB_SCHEMA))
-        total = sum(p[4] for p in parts)
-        avg = lambda k: [sum(p[k][i] * p[4] for p in parts) / total for i in range(len(parts[0][k]))]
-        net.set_params(avg(0))
-        state.m, state.v, state.t = avg(1), avg(2), max(p[3] for p in parts)
-        batch_losses = [l for p in parts for l in p[5]]
+            w = float(x.shape[0])
+            yield _emit(np.concatenate([[w, w * opt.t, sum(losses), len(losses)],
+                                        w * _flatten(local.params()), w * _flatten(opt.m), w * _flatten(opt.v)]))
+
+        like = net.params()
+        n_par = sum(a.size for a in like)
+        vec = _sum_vectors(cached.mapInArrow(run, _VEC_SCHEMA), 4 + 3 * n_par)
+        total = vec[0]
+        net.set_params(_unflatten(vec[4:4 + n_par] / total, like))
+        state.m = _unflatten(vec[4 + n_par:4 + 2 * n_par] / total, like)
+        state.v = _unflatten(vec[4 + 2 * n_par:] / total, like)
+        state.t = int(round(vec[1] / total))
+        mean_loss = vec[2] / vec[3] if vec[3] else float("nan")
         if on_epoch is not None:
-            on_epoch(epoch, net, float(np.mean(batch_losses)) if batch_losses else float("nan"))
+            on_epoch(epoch, net, float(mean_loss))
     cached.unpersist()
     return net
 
@@ -291,11 +310,13 @@ def q_gradient_sums(df: DataFrame, online: Network, target: Network, gamma: floa
     """Half squared TD error and its gradient, summed over logged steps.
 
     Targets ``r + gamma * (1 - done) * max_a Q_target(s', a)`` come from the
-    target network inside the same task; only sums reach the driver.
+    target network inside the same task; Spark sums the per-task vectors.
     """
+    like = online.params()
+    size = 2 + sum(a.size for a in like)
 
     def run(batches):
-        total, grads, n = 0.0, None, 0
+        vec = np.zeros(size)
         for b in batches:
             if b.num_rows == 0:
                 continue
@@ -311,19 +332,12 @@ def q_gradient_sums(df: DataFrame, online: Network, target: Network, gamma: floa
             d_out = np.zeros_like(out)
             d_out[idx, a] = err
             g = online.backward(acts, masks, d_out)
-            total += float(0.5 * (err ** 2).sum())
-            n += x.shape[0]
-            grads = g if grads is None else [u + w for u, w in zip(grads, g)]
-        yield _blob((total, grads, n))
-
-    parts = _collect_blobs(df.select("state", "action", "reward", "next_state", "done").mapInArrow(run, _BLOB_SCHEMA))
-    total = sum(p[0] for p in parts)
-    n = sum(p[2] for p in parts)
-    grads = None
-    for p in parts:
-        if p[1] is not None:
-            grads = p[1] if grads is None else [u + w for u, w in zip(grads, p[1])]
-    return total, grads, n
+            vec += np.concatenate([[float(0.5 * (err ** 2).sum()), x.shape[0]], _flatten(g)])
+        yield _emit(vec)
+
+    cols = df.select("state", "action", "reward", "next_state", "done")
+    vec = _sum_vectors(cols.mapInArrow(run, _VEC_SCHEMA), size)
+    return float(vec[0]), _unflatten(vec[2:], like), int(round(vec[1]))
 
 
 def fit_q(df: DataFrame, state_size: int, actions: int, hidden: Sequence[int] = (64, 64), gamma: float = 0.99,
