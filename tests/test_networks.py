@@ -17,9 +17,9 @@ def test_gradients_match_finite_differences(head, loss, out):
     params = net.params()
     eps = 1e-6
     for pi, p in enumerate(params):
-        it = np.nditer(p, flags=["multi_index"])
-        for _ in range(3):
-            idx = it.multi_index
+        for k, idx in enumerate(np.ndindex(p.shape)):
+            if k == 3:
+                break
             orig = p[idx]
             p[idx] = orig + eps
             up, _ = net.loss_and_grads(x, y, loss)
@@ -27,7 +27,6 @@ def test_gradients_match_finite_differences(head, loss, out):
             down, _ = net.loss_and_grads(x, y, loss)
             p[idx] = orig
             assert (up - down) / (2 * eps) == pytest.approx(grads[pi][idx], rel=1e-4, abs=1e-6)
-            it.iternext()
 
 
 def test_spark_gradient_sums_equal_local(spark):
