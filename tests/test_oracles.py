@@ -10,7 +10,7 @@ import pytest
 from helpers import assert_same_rows
 from kelpie.plans.oracles import oracle_queries
 
-PLAN_MODULES = ["kelpie.plans.chess", "kelpie.plans.courses", "kelpie.plans.tabular", "kelpie.plans.agents",
+PLAN_MODULES = ["kelpie.plans.chess", "kelpie.plans.loader", "kelpie.streaming.games", "kelpie.plans.courses", "kelpie.plans.tabular", "kelpie.plans.agents",
                 "kelpie.plans.issues", "kelpie.plans.race"]
 
 
