@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kelpie.llm import bytes_bpe, compression, packing, quality, top_products, toxicity
+from kelpie.llm import (
+    bytes_bpe, compression, line_dedup, near_dedup, packing, quality, repeated_spans, top_products, toxicity)
 from kelpie.sources.tables import read_table
 
 
@@ -90,3 +91,21 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of every document, with cutoffs certified on
     the labelled ones."""
     return quality.judge_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without its passages of 35 words that occur elsewhere, as digests."""
+    kept = repeated_spans.remove_repeated_spans(read_table(spark, tables_dir, "documents"), window=35, spacing=False)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds too, as digests."""
+    kept = line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"), least=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, by runs of two words."""
+    groups = near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), size=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
