@@ -28,7 +28,7 @@ from kelpie.llm.text import Words, flat_bytes, mix, ragged, text_slices, words_o
 from kelpie.session import materialize
 
 GROUP = 8
-SHARD_LIMIT = 256
+SHARD_LIMIT = 2_048  # stretches, about 100,000 words and 100 MB as an automaton
 SPREAD = 512
 _STEP = 0x9E3779B97F4A7C15
 
