@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from kelpie.session import materialize
 PLACES = 256
 ROWS = 6
 BANDS = PLACES // ROWS
+BLOCK = 512
+SPREAD = 512
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -87,26 +90,72 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         work, f"doc_id {id_type}, n_shingles long, digest binary, bands array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Of the pairs (a, b), those whose full sets are similar enough."""
+def full_sets(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, set) with the whole sorted set of each document in ``ids``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch, size)
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            yield pa.record_batch({"id": batch.column("doc_id"), "set": pa.ListArray.from_arrays(
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "set": pa.ListArray.from_arrays(
                 ends, np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                       .mapInArrow(work, f"id {id_type}, set array<long>"), "sets")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
+    return materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                       .mapInArrow(work, f"doc_id {id_type}, set array<long>"), "sets")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Of the pairs (a, b), those whose full sets are similar enough."""
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs, size)
+    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
     return materialize(both.where(100 * shared >= percent * union).select("a", "b"), "confirmed")
 
 
+def links_across(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between members of a bucket that are in different components.
+
+    ``apart`` has bucket, rep, component, main (the bucket's largest component)
+    and members (their number).  A bucket's members are cut into blocks; each
+    block meets the members outside the main component, and one link for each
+    member and component comes back, however many there are.
+    """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    sets = full_sets(apart.select(F.col("rep").alias("doc_id")).distinct(), docs, size)
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
+    cells = apart.select("bucket", "rep", "component", (F.col("component") != F.col("main")).alias("outside"), own.alias("own"), F.explode(
+        F.when(F.col("component") != F.col("main"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block"))
+    rows = cells.join(sets.withColumnRenamed("doc_id", "rep"), "rep").withColumn("cell", F.xxhash64("bucket", "block"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("cell").combine_chunks()
+        cell, rep, component = (table[c].to_numpy() for c in ("cell", "rep", "component"))
+        outside, here = table["outside"].to_numpy(), table["own"].to_numpy() == table["block"].to_numpy()
+        sizes = pc.list_value_length(table["set"]).to_numpy().astype(np.int64)
+        values, ends = table["set"].combine_chunks().flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)]]).tolist()
+        found = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            distinct, ids = np.unique(values[ends[a]:ends[b]], return_inverse=True)
+            begins = ends[a:b] - ends[a]
+            for x in np.flatnonzero(outside[a:b]).tolist():
+                mine = np.zeros(len(distinct), np.int64)
+                mine[ids[begins[x]:begins[x] + sizes[a + x]]] = 1
+                shared = np.add.reduceat(mine[ids], begins)
+                close = 100 * shared >= percent * (sizes[a:b] + sizes[a + x] - shared)
+                other = np.flatnonzero(close & here[a:b] & (component[a:b] != component[a + x]))
+                _, one = np.unique(component[a:b][other], return_index=True)
+                found += [(rep[a + x], rep[a + y]) for y in other[one]]
+        first, second = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(first, table["rep"].type), "b": pa.array(second, table["rep"].type)})
+
+    return materialize(rows.drop("bucket").groupBy(F.pmod("cell", F.lit(SPREAD))).applyInArrow(
+        compare, f"a {id_type}, b {id_type}").distinct(), "across")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents (doc_id, text) that are linked by similar word runs.
 
@@ -118,8 +167,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     known = materialize(sketch(docs, size), "sketches")
     classes = materialize(known.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "classes")
-    members = classes.select("rep", "n", F.explode("bands").alias("bucket"))
+        F.min("doc_id").alias("rep"), F.first("bands").alias("bands")), "classes")
+    members = classes.select("rep", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("members")).where("members > 1")
     met = materialize(members.join(buckets.drop("members"), "bucket"), "met")
     with_first = met.where("rep != first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
@@ -131,16 +180,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     shares = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     split = shares.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"),
                                          F.sum("n").alias("members")).where("parts > 1 and members > 2")
-    apart = materialize(placed.join(split.select("bucket", "main"), "bucket"), "apart")
-    one, other = apart.where("component != main and rep != first").alias("x"), apart.where("rep != first").alias("y")
-    rest = one.join(other, F.expr(
-        f"x.bucket = y.bucket and x.component != y.component and (x.rep < y.rep or y.component = y.main)"
-        f" and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")).select(
-        F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
-    rest = materialize(rest, "rest")
-    if not rest.isEmpty():
-        links = links.unionByName(confirmed(rest, docs, size, percent))
-        near = components(links).withColumnRenamed("node", "rep")
+    apart = materialize(placed.join(split, "bucket").where("rep != first").select(
+        "bucket", "rep", "component", "main", "members"), "apart")
+    more = links_across(apart, docs, size, percent)
+    if not more.isEmpty():
+        near = components(links.unionByName(more)).withColumnRenamed("node", "rep")
 
     named = classes.select("digest", "rep").join(near, "rep", "left").select(
         "digest", F.coalesce("component", "rep").alias("component"))
