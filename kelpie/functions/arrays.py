@@ -6,6 +6,8 @@ maximum subtracted before exponentiation so large scores cannot overflow.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,24 +16,30 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row, not per element."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _exp_sum(a: Column, m: Column) -> Column:
+    return F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
+
+
 def log_sum_exp(a: Column | str) -> Column:
     """ln(sum(exp(a))) computed as max + ln(sum(exp(a - max)))."""
     a = _c(a)
-    m = F.array_max(a)
-    return m + F.log(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
+    return _bound(F.array_max(a), lambda m: m + F.log(_exp_sum(a, m)))
 
 
 def log_softmax(a: Column | str) -> Column:
     a = _c(a)
-    lse = log_sum_exp(a)
-    return F.transform(a, lambda x: x - lse)
+    return _bound(log_sum_exp(a), lambda lse: F.transform(a, lambda x: x - lse))
 
 
 def softmax(a: Column | str) -> Column:
     a = _c(a)
-    m = F.array_max(a)
-    total = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
-    return F.transform(a, lambda x: F.exp(x - m) / total)
+    return _bound(F.array_max(a), lambda m: _bound(
+        _exp_sum(a, m), lambda total: F.transform(a, lambda x: F.exp(x - m) / total)))
 
 
 def argmax(a: Column | str) -> Column:

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # Results a game record may end with: white win, black win, draw, unfinished.
 RESULT_TOKENS = ("1-0", "0-1", "1/2-1/2", "*")
 
-# Deepest nesting of parenthesised variations that is stripped.
-MAX_VARIATION_DEPTH = 16
-
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -83,12 +80,20 @@ def strip_tag_pairs(pgn: Column | str) -> Column:
 
 
 def strip_comments_and_variations(movetext: Column | str) -> Column:
-    """Removes ``{...}`` comments, then parenthesised variations at any depth
-    up to ``MAX_VARIATION_DEPTH`` (innermost first)."""
+    """Removes ``{...}`` comments, then parenthesised variations of any depth.
+
+    The text is cut before each parenthesis; a piece counts if no variation
+    is open after its parenthesis."""
     text = F.regexp_replace(_c(movetext), r"\{[^}]*\}", " ")
-    stripped = text
-    for _ in range(MAX_VARIATION_DEPTH):
-        stripped = F.regexp_replace(stripped, r"\([^()]*\)", " ")
+
+    def follow(state: Column, piece: Column) -> Column:
+        step = F.when(piece.startswith("("), 1).when(piece.startswith(")"), -1).otherwise(0)
+        depth = F.greatest(state["depth"] + step, F.lit(0))
+        main = F.concat_ws(" ", state["main"], F.regexp_replace(piece, r"^[()]", ""))
+        return F.struct(depth.alias("depth"), F.when(depth == 0, main).otherwise(state["main"]).alias("main"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("main"))
+    stripped = F.aggregate(F.split(text, r"(?=[()])"), start, follow, lambda state: state["main"])
     return F.when(F.instr(text, "(") > 0, stripped).otherwise(text)
 
 

@@ -74,13 +74,25 @@ def decode_form(body: Column | str) -> Column:
     return F.struct(*cols)
 
 
+def is_json_object(text: Column | str) -> Column:
+    """True when the whole text is one JSON object.
+
+    The parser stops at the object's closing brace, so the text is also read
+    as the only element of an array and as the only value of an object: what
+    follows the brace breaks one of them."""
+    text = _c(text)
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1)
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
+
+
 def state_message(payload: Column | str) -> Column:
     """Struct of a state message's own state (first element of ``local``)
     and optional new target (``global``); ``valid`` is false, and every field
     null, unless the payload is a JSON object with a non-empty ``local``."""
     payload = _c(payload)
     parsed = F.from_json(payload, STATE_SCHEMA)
-    valid = F.coalesce(F.json_object_keys(payload).isNotNull() & (F.size(parsed["local"]) > 0), F.lit(False))
+    valid = F.coalesce(is_json_object(payload) & (F.size(parsed["local"]) > 0), F.lit(False))
     first = F.get(parsed["local"], 0)
     g = parsed["global"]
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from kelpie.functions.random import seeded_uniform
 from kelpie.operators.scan import assign_ids
+from kelpie.session import materialize
 
 
 def _is_float(df: DataFrame, col: str) -> bool:
@@ -189,7 +190,7 @@ def oversample(df: DataFrame, key: str, label: str, seed: int, copy_col: str = "
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     out = df.withColumn(copy_col, F.lit(0))
     if len(counts) != 2:
-        return out
+        raise ValueError(f"{label} has {len(counts)} classes; oversampling balances two")
     (minority, m), (_, big) = sorted(counts.items(), key=lambda kv: (kv[1], kv[0]))
     draws = big - m
     if draws == 0:
@@ -208,9 +209,9 @@ def index_labels(df: DataFrame, col: str) -> DataFrame:
     counts = (df.select(F.col(col).cast("string").alias("value"))
               .where(F.col("value").isNotNull())
               .groupBy("value").agg(F.count(F.lit(1)).alias("rows")))
-    # One row per distinct value: the label vocabulary is small.
-    w = Window.orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.select("value", "rows", (F.row_number().over(w) - 1).cast("int").alias("label_index"))
+    counts = materialize(counts.withColumn("_falling", -F.col("rows")), "label-counts")
+    numbered = assign_ids(counts, ["_falling", "value"], "label_index", start=-1)
+    return numbered.select("value", "rows", F.col("label_index").cast("int"))
 
 
 def index_categoricals(df: DataFrame, cols: Sequence[str], max_categories: int = 4) -> DataFrame:

@@ -200,6 +200,9 @@ def classify_records(records: DataFrame, player_table: DataFrame) -> DataFrame:
             .withColumn("result", C.encode_result("result_tag")))
 
 
+GAME_KEY = ("white_player_id", "black_player_id", "game_date")
+
+
 def first_of_each_game(candidates: DataFrame) -> DataFrame:
     """Keeps the earliest record (load order) of each (white, black, date).
 
@@ -226,9 +229,9 @@ def load_games(game_texts: DataFrame, player_table: DataFrame, tournament_table:
     failed = classified.where(F.col("reason").isNotNull())
     candidates = classified.where(F.col("reason").isNull())
     if stored is not None:
-        candidates = candidates.join(
-            stored.select("white_player_id", "black_player_id", "game_date"),
-            ["white_player_id", "black_player_id", "game_date"], "left_anti")
+        known = stored.select(*[F.col(c).alias(f"_stored_{c}") for c in GAME_KEY])
+        same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in GAME_KEY]  # a game may have no date
+        candidates = candidates.join(known, same, "left_anti")
     winners = materialize(first_of_each_game(candidates), "accepted-games")
     numbered = assign_ids(winners, LOAD_ORDER, "game_id", start=start_id)
     duplicates = (classified.where(F.col("reason").isNull())

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kelpie.functions.messages import is_json_object
+
 TOURNAMENT_SCHEMA = "name string, url string, settings string, players string"
 SETTINGS_SCHEMA = ("time_control string, time_class string, type string, "
                    "is_rated string, is_official string")
@@ -25,13 +27,6 @@ COUNTRY_SCHEMA = "name string, code string"
 RATING_CLASSES = ("daily", "rapid", "blitz", "bullet")
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a JSON object (not empty, truncated,
-    malformed or another JSON value)."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(text).isNotNull()
-
-
 def with_usability(api_docs: DataFrame) -> DataFrame:
     """Adds ``usable`` (status 200 and a JSON-object body) and, for unusable
     rows, ``reason`` ('http_status' or 'bad_json')."""

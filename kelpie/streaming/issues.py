@@ -1,10 +1,11 @@
 """Streaming upkeep of the issue board.
 
 Captured requests are read as a file stream with a checkpoint.  Each
-micro-batch is applied with ``foreachBatch``: the batch's posts (seq above
-the last applied one, each seq once) are applied in seq order to the latest
-board snapshot, and the new snapshot is written under the batch id.  A
-retried batch rewrites the same snapshot from the same inputs, so it is
+micro-batch is applied with ``foreachBatch``: its decoded posts are added to a
+log and applied in seq order to the latest board snapshot, and the new snapshot
+is written under the batch id.  If a post comes late, after one with a higher
+seq, the board is built again from the whole log, so the result does not
+depend on how the input is cut.  A retried batch rewrites the same snapshot from the same inputs, so it is
 applied exactly once; a restart resumes from the checkpoint and the last
 committed snapshot.
 """
@@ -20,19 +21,22 @@ from kelpie.sources.tables import read_table, stream_table, table_path
 from kelpie.streaming.snapshots import SnapshotStore
 
 
-def board_batch_writer(store: SnapshotStore, seed: DataFrame):
+def board_batch_writer(store: SnapshotStore, seed: DataFrame, log: str):
     """``foreachBatch`` function applying one batch of captured requests."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = store.latest_before(spark, batch_id)
-        board = previous if previous is not None else seed
         last_seq = store.meta_before(batch_id).get("last_seq", -1)
-        posts = batch.where(F.col("seq") > last_seq)
-        forms = I.decode_forms(I.parse_requests(posts))
-        new_board = I.apply_posts(board, forms)
-        top = posts.agg(F.max("seq")).first()[0]
-        store.commit(new_board, batch_id, {"last_seq": max(last_seq, top if top is not None else -1)})
+        own = f"{log}/batch={batch_id}"
+        I.decode_forms(I.parse_requests(batch)).write.mode("overwrite").parquet(own)
+        first, top = batch.agg(F.min("seq"), F.max("seq")).first()
+        if previous is None or first is not None and first <= last_seq:
+            forms = spark.read.parquet(log).where(F.col("batch") <= batch_id).drop("batch").dropDuplicates(["seq"])
+            board = I.apply_posts(seed, forms)
+        else:
+            board = I.apply_posts(previous, spark.read.parquet(own))
+        store.commit(board, batch_id, {"last_seq": max(last_seq, top if top is not None else -1)})
 
     return apply
 
@@ -48,7 +52,7 @@ def run_board_stream(spark: SparkSession, tables_dir: str, posts_path: str | Non
     seed = read_table(spark, tables_dir, "issue_board").select(*I.BOARD_COLUMNS)
     store = SnapshotStore(spark, f"{work_dir}/board")
     stream = stream_table(spark, posts_path, schema, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(board_batch_writer(store, seed))
+    query = (stream.writeStream.foreachBatch(board_batch_writer(store, seed, f"{work_dir}/posts"))
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
