@@ -110,11 +110,22 @@ def actor_critic_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def action_log_prob(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log probability of each logged discrete action under the softmax
-    (Boltzmann) policy over the step's action values."""
-    log = steps(spark, tables_dir).where(F.col("q").isNotNull())
-    return log.select("episode_id", "step", "agent", F.lit("categorical").alias("kind"),
-                      R.categorical_log_prob(F.col("q"), F.col("action")).alias("log_prob"))
+    """Log probability of each logged action under its policy.
+
+    Discrete actions follow the softmax over the step's action values, torques
+    the normal distribution that the policy outputs give.  It is null where an
+    output is null or not a number; steps without outputs have no row.
+    """
+    log = steps(spark, tables_dir)
+    discrete = log.where("q is not null").select(
+        "episode_id", "step", "agent", F.lit("categorical").alias("kind"),
+        R.categorical_log_prob(F.col("q"), F.col("action")).alias("log_prob"))
+    outputs = R.dedupe_steps(read_table(spark, tables_dir, "policy_outputs"))
+    density = R.gaussian_log_prob(F.col("action"), F.col("mean_raw"), F.col("scale_raw"))
+    torque = log.where("q is null").join(outputs, ["episode_id", "step"]).select(
+        "episode_id", "step", "agent", F.lit("gaussian").alias("kind"),
+        F.when(~F.isnan(density), density).alias("log_prob"))
+    return discrete.unionByName(torque)
 
 
 def _episodes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from kelpie.functions import chess as C
 from kelpie.operators.ranking import rank_by_points, top_k_per_group
 from kelpie.operators.scan import ordered_scan
 from kelpie.plans import warehouse as W
-from kelpie.session import materialize
+from kelpie.session import materialize, scratch_dir
 from kelpie.sources import documents as D
 from kelpie.sources.tables import read_table
+from kelpie.streaming.snapshots import SnapshotStore
 
 
 def _api(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,11 +49,12 @@ def warehouse_player_clubs(spark: SparkSession, tables_dir: str) -> DataFrame:
                           W.clubs(api, countries))
 
 
-def game_load(spark: SparkSession, tables_dir: str) -> W.GameLoad:
-    """Loads every landed game record against the warehouse players."""
+def game_load(spark: SparkSession, tables_dir: str, moves: bool = False) -> W.GameLoad:
+    """Loads every landed game record against the warehouse players; turns
+    are there only with ``moves``."""
     api, countries = _api(spark, tables_dir), _countries(spark, tables_dir)
     return W.load_games(read_table(spark, tables_dir, "game_texts"),
-                        W.players(api, countries), W.tournaments(api))
+                        W.players(api, countries), W.tournaments(api), moves=moves)
 
 
 def warehouse_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def warehouse_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_game_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GameTurns table: main-line moves of each accepted game, by full turn."""
-    return game_load(spark, tables_dir).turns
+    return game_load(spark, tables_dir, moves=True).turns
 
 
 def warehouse_tournament_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +121,7 @@ def tournament_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def opening_first_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results of stored games grouped by White's first move."""
-    load = game_load(spark, tables_dir)
+    load = game_load(spark, tables_dir, moves=True)
     first = load.turns.where(F.col("turn") == 1).select("game_id", F.col("white_move").alias("first_move"))
     agg = (first.join(load.games.select("game_id", "result"), "game_id")
            .groupBy("first_move")
@@ -148,7 +150,7 @@ def tournament_game_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     api, countries = _api(spark, tables_dir), _countries(spark, tables_dir)
     player_table = W.players(api, countries)
-    load = W.load_games(read_table(spark, tables_dir, "game_texts"), player_table, W.tournaments(api))
+    load = W.load_games(read_table(spark, tables_dir, "game_texts"), player_table, W.tournaments(api), moves=False)
     names = player_table.select("player_id", "username")
     white = names.select(F.col("player_id").alias("white_player_id"),
                          F.col("username").alias("white_username"))
@@ -168,7 +170,7 @@ def tournament_game_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def game_movetext(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movetext of every stored game rebuilt from its turns."""
-    load = game_load(spark, tables_dir)
+    load = game_load(spark, tables_dir, moves=True)
     return W.movetext(load.turns, load.games)
 
 
@@ -278,13 +280,80 @@ def refresh_ratings(player_table: DataFrame, api_docs: DataFrame) -> DataFrame:
         *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(f"new_{c}") for c in D.RATING_CLASSES],
         F.max(F.when(any_set, F.col("fetched_at"))).alias("rating_updated_at"))
     joined = player_table.join(latest, player_table["username"] == latest["owner"], "left")
-    return joined.select(
-        "player_id", "username",
-        *[F.coalesce(f"new_{c}", f"{c}_rating").alias(f"{c}_rating") for c in D.RATING_CLASSES],
-        "rating_updated_at")
+    rated = {f"{c}_rating": F.coalesce(f"new_{c}", f"{c}_rating") for c in D.RATING_CLASSES}
+    return joined.withColumns(rated).select(*player_table.columns, "rating_updated_at")
 
 
 def refresh_player_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Players after applying all stats documents in fetch order."""
+    """Players after applying all stats documents in fetch order, written as a
+    new version of the table beside the one before."""
+    api, countries = _api(spark, tables_dir), _countries(spark, tables_dir)
+    versions = SnapshotStore(spark, scratch_dir(spark, "players"))
+    versions.commit(W.players(api, countries), 0)
+    versions.commit(refresh_ratings(versions.latest(spark), api), 1)
+    return versions.latest(spark).select(
+        "player_id", "username", *[f"{c}_rating" for c in D.RATING_CLASSES], "rating_updated_at")
+
+
+def player_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating each player has held per time class, with its period.
+
+    Readings come from all usable stats documents, also of players without a
+    profile; equal ratings in a row are one period.  A player's readings may be
+    many, so they are numbered by ordered scans instead of a window per player.
+    """
+    body = F.from_json("body", D.STATS_SCHEMA)
+    stats = D.usable(_api(spark, tables_dir), "stats").select(
+        F.lower(F.regexp_extract("url", r"/player/([^/]+)/stats$", 1)).alias("username"), "fetched_at", "doc_id", body.alias("b"))
+    readings = stats.select("username", "fetched_at", "doc_id", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("time_class"), F.col(f"b.chess_{c}.last.rating").try_cast("int").alias("rating"))
+        for c in D.RATING_CLASSES]))).where("rating != 0")
+    keys = ["username", "time_class"]
+    one = readings.groupBy(*keys, "fetched_at").agg(F.max_by("rating", "doc_id").alias("rating"))
+    before = ordered_scan(materialize(one, "readings"), keys, ["fetched_at"], lasts={"before": F.col("rating")}, exclusive=True)
+    changed = F.when(F.col("before").eqNullSafe(F.col("rating")), 0).otherwise(1)
+    numbered = ordered_scan(materialize(before, "changes"), keys, ["fetched_at"], sums={"period": changed})
+    periods = materialize(numbered.groupBy(*keys, "period").agg(
+        F.first("rating").alias("rating"), F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("readings")), "periods")
+    following = periods.select(*keys, (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
+    return periods.join(following, [*keys, "period"], "left").select(
+        *keys, "rating", "valid_from", "valid_to", "readings")
+
+
+def warehouse_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary and foreign keys that the landed data would break, with the
+    offending values and how many rows have them.
+
+    The load drops or merges such rows; this report shows what it meets.
+    """
     api, countries = _api(spark, tables_dir), _countries(spark, tables_dir)
-    return refresh_ratings(W.players(api, countries), api)
+    texts = read_table(spark, tables_dir, "game_texts")
+    player_table = materialize(W.players(api, countries, keep_profile_url=True), "players")
+    tournament_table = W.tournaments(api)
+
+    tags = texts.select(*[F.lower(C.pgn_tag("pgn", tag)).alias(name) for name, tag in W.TAGS.items()]).dropna()
+    seats = tags.select(F.inline(F.array(*[
+        F.struct(F.lit(f"FK_Games{tag}PlayerId").alias("constraint_name"), F.col(name).alias("value"))
+        for name, tag in (("white", "White"), ("black", "Black"))])))
+    usernames = player_table.select(F.lower("username").alias("value"))
+    games = W.load_games(texts, player_table, tournament_table, moves=False).accepted
+    linked = games.where("tournament_url is not null").select(
+        F.lit("FK_TournamentGamesURLId").alias("constraint_name"), F.col("tournament_url").alias("value"))
+
+    entries = W.club_list_entries(api).where("slug is not null").distinct()
+    owners = player_table.select(F.col("profile_url").alias("owner_url"))
+    ownerless = entries.join(owners, "owner_url", "left_anti").select(
+        F.lit("FK_PlayersClubsPlayersId").alias("constraint_name"), F.lower(C.url_slug("owner_url")).alias("value"))
+    clubless = entries.join(W.club_slugs(api, W.clubs(api, countries)), "slug", "left_anti").select(
+        F.lit("FK_PlayersClubsClubsId").alias("constraint_name"), F.col("slug").alias("value"))
+
+    broken = (seats.join(usernames, "value", "left_anti").select("constraint_name", "value")
+              .unionByName(linked.join(tournament_table.select(F.col("url_id").alias("value")), "value", "left_anti"))
+              .unionByName(ownerless).unionByName(clubless)
+              .groupBy("constraint_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    for name, documents, key in (("PK_Players", W.profile_documents(api), "player_id"),
+                                 ("PK_Clubs", W.club_documents(api), "club_id"),
+                                 ("PK_Tournaments", W.tournament_documents(api), "url_id")):
+        shared = documents.groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        broken = broken.unionByName(shared.withColumn("constraint_name", F.lit(name)))
+    return broken

@@ -4,7 +4,8 @@ warehouse tables, written in foreign-key order, plus XML export.
 Tables are Parquet folders under a warehouse root.  Loading inserts only
 rows whose primary key is not stored yet (the first write wins), and new
 games continue after the largest stored id, so a rerun on the same input
-changes nothing.
+changes nothing.  Accepted records are logged first, and the game tables are
+filled from that log: a load that was stopped half-way is completed by the next.
 """
 
 from __future__ import annotations
@@ -30,13 +31,21 @@ SCHEMAS = {
               "time_class string, time_control string, result string"),
     "GameTurns": "game_id bigint, turn int, white_move string, black_move string",
     "TournamentGames": "game_id bigint, url_id string",
+    "AcceptedGames": ("game_id bigint, white_player_id string, black_player_id string, game_date timestamp_ntz, "
+                      "landed_at timestamp_ntz, source_file string, file_pos int, record_id bigint, tournament_url string, "
+                      "time_control string, time_class string, result string, moves array<string>"),
     "GameRejects": "record_id bigint, source_file string, file_pos int, reason string",
 }
 KEYS = {"Tournaments": ["url_id"], "Players": ["player_id"], "Clubs": ["club_id"],
         "PlayersClubs": ["player_id", "club_id"], "Games": ["game_id"], "GameTurns": ["game_id", "turn"],
-        "TournamentGames": ["game_id"], "GameRejects": ["record_id"]}
+        "TournamentGames": ["game_id"], "AcceptedGames": ["game_id"], "GameRejects": ["record_id"]}
 LOAD_ORDER = ["Tournaments", "Players", "Clubs", "PlayersClubs", "Games", "GameTurns", "TournamentGames"]
 
+
+def columns(table: str) -> list[str]:
+    return [c.split(" ")[0] for c in SCHEMAS[table].split(", ")]
+
+
 # XML group tag, row tag and element names (the DDL's column names) per table.
 XML_TAGS = {
     "Players": ("Player", {"player_id": "PlayerId", "username": "Username", "name": "Name", "title": "Title",
@@ -80,8 +89,7 @@ class Warehouse:
         row per key is kept.  Spark writes the new rows to new files, so the
         stored ones stay readable throughout."""
         keys = KEYS[table]
-        cols = [c.split(" ")[0] for c in SCHEMAS[table].split(", ")]
-        new = (rows.select(*cols).dropDuplicates(keys)
+        new = (rows.select(*columns(table)).dropDuplicates(keys)
                .join(self.read(table).select(*keys), keys, "left_anti"))
         new.write.mode("append").parquet(self.path(table))
 
@@ -100,23 +108,19 @@ def load_warehouse(spark: SparkSession, tables_dir: str, root: str) -> Warehouse
     members = W.player_clubs(api, players, clubs)
     wh.insert_ignore("PlayersClubs", members.join(wh.read("Players").select("player_id"), "player_id", "left_semi")
                      .join(wh.read("Clubs").select("club_id"), "club_id", "left_semi"))
-    stored = wh.read("Games")
-    start = stored.agg(F.coalesce(F.max("game_id"), F.lit(0))).first()[0]
-    load = W.load_games(read_table(spark, tables_dir, "game_texts"), wh.read("Players"), wh.read("Tournaments"),
-                        start_id=int(start), stored=stored)
-    # Stage this run's accepted games and rejects as written tables: every later step reads
-    # them, and re-evaluating the plan after Games has grown would see the new rows as stored.
-    staging = f"{wh.root}/_staging/{uuid.uuid4().hex[:12]}"
-    load.accepted.write.parquet(f"{staging}/accepted")
-    load.rejects.write.parquet(f"{staging}/rejects")
-    games = spark.read.parquet(f"{staging}/accepted")
-    wh.insert_ignore("Games", games.select(*[c.split(" ")[0] for c in SCHEMAS["Games"].split(", ")]))
+    log = wh.read("AcceptedGames")
+    start = log.agg(F.coalesce(F.max("game_id"), F.lit(0))).first()[0]
+    records = read_table(spark, tables_dir, "game_texts").join(log.select("record_id"), "record_id", "left_anti")
+    load = W.load_games(records, wh.read("Players"), wh.read("Tournaments"), start_id=int(start), stored=log)
+    wh.insert_ignore("AcceptedGames", load.accepted)
+    games = wh.read("AcceptedGames")
+    wh.insert_ignore("Games", games)
     wh.insert_ignore("GameTurns", games.select("game_id", F.inline(W.C.pair_turns(F.col("moves")))))
     links = (games.where(F.col("tournament_url").isNotNull())
              .select("game_id", F.col("tournament_url").alias("url_id"))
              .join(wh.read("Tournaments").select("url_id"), "url_id", "left_semi"))
     wh.insert_ignore("TournamentGames", links)
-    wh.insert_ignore("GameRejects", spark.read.parquet(f"{staging}/rejects"))
+    wh.insert_ignore("GameRejects", load.rejects)
     return wh
 
 
@@ -155,10 +159,6 @@ def refresh_players_version(spark: SparkSession, wh: Warehouse, tables_dir: str)
     updated in place."""
     from kelpie.plans.chess import refresh_ratings
     api = read_table(spark, tables_dir, "api_docs")
-    refreshed = refresh_ratings(wh.read("Players"), api)
-    stored = wh.read("Players").drop("daily_rating", "rapid_rating", "blitz_rating", "bullet_rating")
-    new = stored.join(refreshed.drop("username"), "player_id").select(
-        *[c.split(" ")[0] for c in SCHEMAS["Players"].split(", ")], "rating_updated_at")
     path = f"{wh.root}/Players_versions/{uuid.uuid4().hex[:12]}"
-    new.write.parquet(path)
+    refresh_ratings(wh.read("Players"), api).write.parquet(path)
     return path

@@ -24,8 +24,9 @@ TAGS = {"white": "White", "black": "Black", "time_control_tag": "TimeControl",
         "date_tag": "Date", "end_time_tag": "EndTime", "result_tag": "Result"}
 
 
-def tournaments(api_docs: DataFrame) -> DataFrame:
-    """One row per tournament from its latest usable document.
+def tournament_documents(api_docs: DataFrame) -> DataFrame:
+    """The latest usable document of each request url (``doc_url``), as a row
+    of the Tournaments table.
 
     Documents without a ``settings`` object, or with a missing or empty url
     or name, are rejected; ``is_official`` defaults to false.
@@ -33,14 +34,14 @@ def tournaments(api_docs: DataFrame) -> DataFrame:
     latest = D.latest_per(D.usable(api_docs, "tournament").select(
         "url", "fetched_at", "doc_id", "body"), "url")
     body = F.from_json("body", D.TOURNAMENT_SCHEMA)
-    parsed = latest.select("fetched_at", "doc_id", body.alias("b"))
+    parsed = latest.select("url", "fetched_at", "doc_id", body.alias("b"))
     settings = F.from_json("b.settings", D.SETTINGS_SCHEMA)
-    rows = (parsed.where(D.is_json_object("b.settings"))
-            .select("fetched_at", "doc_id",
+    return (parsed.where(D.is_json_object("b.settings"))
+            .select(F.col("url").alias("doc_url"), "fetched_at", "doc_id",
                     F.col("b.url").alias("url_id"), F.col("b.name").alias("name"),
                     settings.alias("s"))
             .where(C.null_if_empty("url_id").isNotNull() & C.null_if_empty("name").isNotNull())
-            .select("url_id", "name",
+            .select("doc_url", "url_id", "name",
                     C.null_if_empty("s.time_control").alias("time_control"),
                     C.null_if_empty("s.time_class").alias("time_class"),
                     C.null_if_empty("s.type").alias("type"),
@@ -48,7 +49,11 @@ def tournaments(api_docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("s.is_official").try_cast("boolean"), F.lit(False))
                     .alias("is_official"),
                     "fetched_at", "doc_id"))
-    return D.latest_per(rows, "url_id").select(
+
+
+def tournaments(api_docs: DataFrame) -> DataFrame:
+    """One row per tournament from its latest usable document."""
+    return D.latest_per(tournament_documents(api_docs), "url_id").select(
         "url_id", "name", "time_control", "time_class", "type", "is_rated", "is_official")
 
 
@@ -62,17 +67,12 @@ def _latest_stats(api_docs: DataFrame) -> DataFrame:
           .alias(f"{c}_rating") for c in D.RATING_CLASSES])
 
 
-def players(api_docs: DataFrame, country_docs: DataFrame, *, keep_profile_url: bool = False) -> DataFrame:
-    """Latest profile per player with country name and the latest ratings.
-
-    ``keep_profile_url`` adds the request url of the kept profile, the key
-    of a player's stats and club-list documents.
-    """
+def profile_documents(api_docs: DataFrame) -> DataFrame:
+    """The latest usable profile of each request url (``profile_url``)."""
     profiles = D.usable(api_docs, "player").select(
         "url", "fetched_at", "doc_id", F.from_json("body", D.PLAYER_SCHEMA).alias("b"))
-    profiles = profiles.where(F.col("b.player_id").isNotNull())
-    latest = D.latest_per(profiles, "url")
-    rows = latest.select(
+    latest = D.latest_per(profiles.where(F.col("b.player_id").isNotNull()), "url")
+    return latest.select(
         D.decimal_text(F.col("b.player_id")).alias("player_id"),
         F.lower("b.username").alias("username"),
         C.null_if_empty("b.name").alias("name"),
@@ -80,7 +80,15 @@ def players(api_docs: DataFrame, country_docs: DataFrame, *, keep_profile_url: b
         F.col("b.country").alias("country_url"),
         F.nullif(F.col("b.fide").try_cast("int"), F.lit(0)).alias("fide"),
         F.col("url").alias("profile_url"), "fetched_at", "doc_id")
-    one = D.latest_per(rows, "player_id")
+
+
+def players(api_docs: DataFrame, country_docs: DataFrame, *, keep_profile_url: bool = False) -> DataFrame:
+    """Latest profile per player with country name and the latest ratings.
+
+    ``keep_profile_url`` adds the request url of the kept profile, the key
+    of a player's stats and club-list documents.
+    """
+    one = D.latest_per(profile_documents(api_docs), "player_id")
     countries = D.country_names(country_docs)
     with_country = one.join(countries, "country_url", "left")
     stats = _latest_stats(api_docs)
@@ -94,17 +102,21 @@ def players(api_docs: DataFrame, country_docs: DataFrame, *, keep_profile_url: b
     return out.select(*cols)
 
 
-def clubs(api_docs: DataFrame, country_docs: DataFrame, *, keep_doc_url: bool = False) -> DataFrame:
-    """One row per club from its latest club document."""
+def club_documents(api_docs: DataFrame) -> DataFrame:
+    """The latest usable club document of each request url (``doc_url``)."""
     docs = D.usable(api_docs, "club").select(
         "url", "fetched_at", "doc_id", F.from_json("body", D.CLUB_SCHEMA).alias("b"))
     docs = docs.where(F.col("b.club_id").isNotNull() & C.null_if_empty("b.name").isNotNull())
     latest = D.latest_per(docs, "url")
-    rows = latest.select(
+    return latest.select(
         D.decimal_text(F.col("b.club_id")).alias("club_id"), F.col("b.name").alias("name"),
         C.null_if_empty("b.country").alias("country_url"), F.col("b.url").alias("web_url"),
         F.col("url").alias("doc_url"), "fetched_at", "doc_id")
-    one = D.latest_per(rows, "club_id")
+
+
+def clubs(api_docs: DataFrame, country_docs: DataFrame, *, keep_doc_url: bool = False) -> DataFrame:
+    """One row per club from its latest club document."""
+    one = D.latest_per(club_documents(api_docs), "club_id")
     out = one.join(D.country_names(country_docs), "country_url", "left")
     cols = ["club_id", "name",
             F.when(F.col("country_url").isNull(), F.lit("")).otherwise(F.col("country_name"))
@@ -118,30 +130,28 @@ def clubs(api_docs: DataFrame, country_docs: DataFrame, *, keep_doc_url: bool =
 def club_slugs(api_docs: DataFrame, club_table: DataFrame) -> DataFrame:
     """Club slug (last segment of a club document url) to club_id, for
     clubs present in ``club_table``."""
-    docs = D.usable(api_docs, "club").select(
-        "url", "fetched_at", "doc_id", F.from_json("body", D.CLUB_SCHEMA).alias("b"))
-    docs = docs.where(F.col("b.club_id").isNotNull() & C.null_if_empty("b.name").isNotNull())
-    latest = D.latest_per(docs, "url")
-    slugs = latest.select(
-        F.regexp_extract("url", r"/club/([^/]+)$", 1).alias("slug"),
-        D.decimal_text(F.col("b.club_id")).alias("club_id"))
+    slugs = club_documents(api_docs).select(
+        F.regexp_extract("doc_url", r"/club/([^/]+)$", 1).alias("slug"), "club_id")
     return (slugs.where(F.col("slug") != "")
             .join(club_table.select("club_id"), "club_id", "left_semi").distinct())
 
 
+def club_list_entries(api_docs: DataFrame) -> DataFrame:
+    """(owner_url, slug) of every entry in each player's latest club list."""
+    lists = D.latest_per(D.usable(api_docs, "clubs").select("url", "fetched_at", "doc_id", "body"), "url")
+    members = lists.select(
+        F.regexp_replace("url", "/clubs$", "").alias("owner_url"),
+        F.explode(F.from_json("body", D.CLUB_LIST_SCHEMA)["clubs"]).alias("c"))
+    return members.select("owner_url", C.url_slug(F.col("c.`@id`")).alias("slug"))
+
+
 def player_clubs(api_docs: DataFrame, player_table: DataFrame, club_table: DataFrame) -> DataFrame:
     """Memberships from each player's latest club-list document.
 
     ``player_table`` must carry ``profile_url`` (see ``players``).
     """
-    lists = D.latest_per(D.usable(api_docs, "clubs").select("url", "fetched_at", "doc_id", "body"),
-                         "url")
-    members = lists.select(
-        F.regexp_replace("url", "/clubs$", "").alias("owner_url"),
-        F.explode(F.from_json("body", D.CLUB_LIST_SCHEMA)["clubs"]).alias("c"))
-    members = members.select("owner_url", C.url_slug(F.col("c.`@id`")).alias("slug"))
     owners = player_table.select("player_id", F.col("profile_url").alias("owner_url"))
-    return (members.join(owners, "owner_url")
+    return (club_list_entries(api_docs).join(owners, "owner_url")
             .join(club_slugs(api_docs, club_table), "slug")
             .select("player_id", "club_id").distinct())
 
@@ -164,7 +174,7 @@ def game_records(game_texts: DataFrame) -> DataFrame:
 class GameLoad:
     """Result of loading game records: the three game tables and rejects."""
     games: DataFrame
-    turns: DataFrame
+    turns: DataFrame | None  # only with moves
     links: DataFrame
     rejects: DataFrame
     accepted: DataFrame
@@ -211,21 +221,32 @@ def first_of_each_game(candidates: DataFrame) -> DataFrame:
     shuffle.
     """
     keep = ["landed_at", "source_file", "file_pos", "record_id", "tournament_url",
-            "time_control", "time_class", "result", "moves"]
+            "time_control", "time_class", "result", *(["moves"] if "moves" in candidates.columns else [])]
     first = candidates.groupBy("white_player_id", "black_player_id", "game_date").agg(
         F.min(F.struct(*keep)).alias("_first"))
     return first.select("white_player_id", "black_player_id", "game_date", "_first.*")
 
 
 def load_games(game_texts: DataFrame, player_table: DataFrame, tournament_table: DataFrame,
-               *, start_id: int = 0, stored: DataFrame | None = None) -> GameLoad:
+               *, start_id: int = 0, stored: DataFrame | None = None, moves: bool = True) -> GameLoad:
     """Turns game records into Games, GameTurns and TournamentGames rows.
 
+    Without ``moves`` they are neither parsed nor written, and there are no
+    turns.  For ``start_id`` and ``stored`` see ``number_games``.
+    """
+    records = game_records(game_texts)
+    classified = classify_records(records if moves else records.drop("moves"), player_table)
+    return number_games(classified, tournament_table, start_id=start_id, stored=stored)
+
+
+def number_games(classified: DataFrame, tournament_table: DataFrame,
+                 *, start_id: int = 0, stored: DataFrame | None = None) -> GameLoad:
+    """Accepts the first record of each game and numbers the games in load order.
+
     ``stored`` (optional) holds games already in the warehouse: records of
     the same (white, black, date) are skipped as duplicates, and new ids
     continue after ``start_id``.
     """
-    classified = classify_records(game_records(game_texts), player_table)
     failed = classified.where(F.col("reason").isNotNull())
     candidates = classified.where(F.col("reason").isNull())
     if stored is not None:
@@ -241,7 +262,7 @@ def load_games(game_texts: DataFrame, player_table: DataFrame, tournament_table:
                .unionByName(duplicates.select("record_id", "source_file", "file_pos", "reason")))
     games = numbered.select("game_id", "white_player_id", "black_player_id", "game_date",
                             "time_class", "time_control", "result")
-    turns = numbered.select("game_id", F.inline(C.pair_turns(F.col("moves"))))
+    turns = numbered.select("game_id", F.inline(C.pair_turns(F.col("moves")))) if "moves" in numbered.columns else None
     links = (numbered.where(F.col("tournament_url").isNotNull())
              .select("game_id", F.col("tournament_url").alias("url_id"))
              .join(tournament_table.select("url_id"), "url_id", "left_semi")

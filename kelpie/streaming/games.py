@@ -7,6 +7,10 @@ after the largest stored id and writes Games, GameTurns, TournamentGames
 and rejects into a folder named by the batch id, committed by a marker.  A
 retried batch overwrites its own folder, and readers only see committed
 batches, so a stop and restart stores no game twice and reuses no id.
+
+If a file brings records that belong before stored ones, its batch writes all
+tables anew, numbered in load order.  The result is thus the same however the
+records are cut into files and in whatever order these land.
 """
 
 from __future__ import annotations
@@ -16,12 +20,10 @@ from pyspark.sql import functions as F
 
 from kelpie.plans import loader as L
 from kelpie.plans import warehouse as W
-from kelpie.session import scratch_dir
+from kelpie.session import materialize, scratch_dir
 from kelpie.sources.tables import read_table, stream_table, table_path
 from kelpie.streaming.snapshots import SnapshotStore
 
-STREAM_TABLES = ("Games", "GameTurns", "TournamentGames", "GameRejects")
-
 
 class BatchTables:
     """Per-batch folders of the streamed tables with commit markers."""
@@ -31,8 +33,11 @@ class BatchTables:
         self.commits = SnapshotStore(spark, f"{self.root}/_batches")
 
     def committed(self, before: int | None = None) -> list[int]:
-        ids = self.commits.versions()
-        return [i for i in ids if before is None or i < before]
+        """The batches that make up the tables: the last one that wrote them
+        whole, and those after it."""
+        ids = [i for i in self.commits.versions() if before is None or i < before]
+        since = self.commits.meta(ids[-1])["since"] if ids else 0
+        return [i for i in ids if i >= since]
 
     def read(self, spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
         ids = self.committed(before)
@@ -44,27 +49,33 @@ class BatchTables:
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id}")
 
-    def commit(self, spark: SparkSession, batch_id: int) -> None:
-        self.commits.commit(spark.createDataFrame([(batch_id,)], "batch long"), batch_id)
+    def commit(self, spark: SparkSession, batch_id: int, whole: bool) -> None:
+        since = batch_id if whole else self.commits.meta_before(batch_id).get("since", 0)
+        self.commits.commit(spark.createDataFrame([(batch_id,)], "batch long"), batch_id, {"since": since})
 
 
 def ingest_writer(tables: BatchTables, players: DataFrame, tournaments: DataFrame):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = tables.read(spark, "Games", before=batch_id)
-        start = stored.agg(F.coalesce(F.max("game_id"), F.lit(0))).first()[0]
-        load = W.load_games(batch, players, tournaments, start_id=int(start), stored=stored)
-        staged = f"{tables.root}/_staging/batch={batch_id}"
-        load.accepted.write.mode("overwrite").parquet(staged)
-        games = spark.read.parquet(staged)
-        tables.write("Games", games.select(*[c.split(" ")[0] for c in L.SCHEMAS["Games"].split(", ")]), batch_id)
-        tables.write("GameTurns", games.select("game_id", F.inline(W.C.pair_turns(F.col("moves")))), batch_id)
-        links = (games.where(F.col("tournament_url").isNotNull())
-                 .select("game_id", F.col("tournament_url").alias("url_id"))
-                 .join(tournaments.select("url_id"), "url_id", "left_semi"))
-        tables.write("TournamentGames", links, batch_id)
-        tables.write("GameRejects", load.rejects, batch_id)
-        tables.commit(spark, batch_id)
+        stored = tables.read(spark, "AcceptedGames", before=batch_id)
+        records = materialize(W.classify_records(W.game_records(batch), players), "records")
+        order = F.struct(*W.LOAD_ORDER)
+        start, newest = stored.agg(F.coalesce(F.max("game_id"), F.lit(0)), F.max(order)).first()
+        earliest = records.where("reason is null").agg(F.min(order)).first()[0]
+        late = newest is not None and earliest is not None and earliest < newest
+        if late:  # number all games again, as if they had come in load order
+            records = records.unionByName(stored.drop("game_id"), allowMissingColumns=True)
+            load = W.number_games(records, tournaments)
+            rejects = load.rejects.unionByName(tables.read(spark, "GameRejects", before=batch_id))
+        else:
+            load = W.number_games(records, tournaments, start_id=int(start), stored=stored)
+            rejects = load.rejects
+        tables.write("AcceptedGames", load.accepted.select(*L.columns("AcceptedGames")), batch_id)
+        tables.write("Games", load.games.select(*L.columns("Games")), batch_id)
+        tables.write("GameTurns", load.turns, batch_id)
+        tables.write("TournamentGames", load.links, batch_id)
+        tables.write("GameRejects", rejects, batch_id)
+        tables.commit(spark, batch_id, whole=late)
 
     return apply
 

@@ -25,17 +25,28 @@ from kelpie.sources.tables import read_table, stream_table, table_path
 from kelpie.streaming.snapshots import SnapshotStore
 
 
-def _merge_writer(store: SnapshotStore, key: str, keep=None):
-    """``foreachBatch`` function upserting changed keys into the snapshot;
-    ``keep`` optionally filters the merged rows (e.g. drops closed clients)."""
+def _merge_writer(store: SnapshotStore, key: str):
+    """``foreachBatch`` function upserting changed keys into the snapshot."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = store.latest_before(spark, batch_id)
         merged = batch if previous is None else previous.join(batch.select(key), key, "left_anti").unionByName(
             batch.select(*previous.columns))
-        if keep is not None:
-            merged = keep(merged)
+        store.commit(merged, batch_id)
+
+    return apply
+
+
+def _client_writer(store: SnapshotStore):
+    """Like ``_merge_writer``, but a client that was closed stays closed
+    whatever arrives for it later."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merged, previous = batch, store.latest_before(batch.sparkSession, batch_id)
+        if previous is not None:
+            changed = batch.join(previous.where("closed").select("client"), "client", "left_anti")
+            merged = previous.join(changed.select("client"), "client", "left_anti").unionByName(changed)
         store.commit(merged, batch_id)
 
     return apply
@@ -92,22 +103,21 @@ def run_room_targets(spark: SparkSession, tables_dir: str, path: str | None = No
 
 
 CLIENT_STATE_SCHEMA = ("room string, opened_at timestamp_ntz, last_seq long, last_msg long, last_ts timestamp_ntz, "
-                       "x double, y double, x_seq long, x_msg long, closed boolean")
+                       "x double, y double, x_seq long, x_msg long")
 CLIENT_OUT_SCHEMA = ("client string, room string, opened_at timestamp_ntz, last_seq long, "
                      "last_ts timestamp_ntz, x double, y double, closed boolean")
 
 
 def _track_client(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Folds a client's messages into its state.  A close message turns the
-    state into a small tombstone (position dropped) so later-arriving
-    messages of a closed client cannot bring it back."""
+    """Folds a client's messages into its state.  A close message removes the
+    state; the row that reports it lets the snapshot keep the client closed."""
     (client,) = key
     if state.exists:
-        (room, opened, last_seq, last_msg, last_ts, x, y, x_seq, x_msg, closed) = state.get
+        (room, opened, last_seq, last_msg, last_ts, x, y, x_seq, x_msg) = state.get
     else:
         room = opened = last_ts = x = y = None
         last_seq = last_msg = x_seq = x_msg = None
-        closed = False
+    closed = False
     for pdf in batches:
         for row in pdf.itertuples(index=False):
             if row.kind == "close":
@@ -119,8 +129,10 @@ def _track_client(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
             if row.valid and (x_seq is None or (row.seq, -row.msg_id) > (x_seq, -x_msg)):
                 x_seq, x_msg, x, y = row.seq, row.msg_id, row.x, row.y
     if closed:
-        x = y = x_seq = x_msg = None
-    state.update((room, opened, last_seq, last_msg, last_ts, x, y, x_seq, x_msg, closed))
+        state.remove()
+        room = opened = last_seq = last_ts = x = y = None
+    else:
+        state.update((room, opened, last_seq, last_msg, last_ts, x, y, x_seq, x_msg))
     yield pd.DataFrame([{"client": client, "room": room, "opened_at": opened, "last_seq": last_seq,
                          "last_ts": last_ts, "x": x, "y": y, "closed": closed}])
 
@@ -144,10 +156,9 @@ def run_active_clients(spark: SparkSession, tables_dir: str, path: str | None =
     work_dir = work_dir or scratch_dir(spark, "active-clients")
     store = SnapshotStore(spark, f"{work_dir}/snapshot")
     source = _source(spark, tables_dir, path, max_files_per_trigger)
-    _run(active_client_stream(source), _merge_writer(store, "client", lambda df: df.where(~F.col("closed"))),
-         work_dir)
+    _run(active_client_stream(source), _client_writer(store), work_dir)
     out = store.latest(spark)
     cols = ["client", "room", "opened_at", "last_seq", "last_ts", "x", "y"]
     if out is None:
         return spark.createDataFrame([], CLIENT_OUT_SCHEMA).select(*cols)
-    return out.select(*cols)
+    return out.where("not closed").select(*cols)
