@@ -104,9 +104,8 @@ def full_sets(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
                        .mapInArrow(work, f"doc_id {id_type}, set array<long>"), "sets")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b), those whose full sets are similar enough."""
-    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs, size)
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -114,7 +113,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return materialize(both.where(100 * shared >= percent * union).select("a", "b"), "confirmed")
 
 
-def links_across(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def links_across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between members of a bucket that are in different components.
 
     ``apart`` has bucket, rep, component, main (the bucket's largest component)
@@ -122,8 +121,7 @@ def links_across(apart: DataFrame, docs: DataFrame, size: int, percent: int) ->
     block meets the members outside the main component, and one link for each
     member and component comes back, however many there are.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = full_sets(apart.select(F.col("rep").alias("doc_id")).distinct(), docs, size)
+    id_type = sets.schema["doc_id"].dataType.simpleString()
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
     cells = apart.select("bucket", "rep", "component", (F.col("component") != F.col("main")).alias("outside"), own.alias("own"), F.explode(
@@ -172,7 +170,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     buckets = members.groupBy("bucket").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("members")).where("members > 1")
     met = materialize(members.join(buckets.drop("members"), "bucket"), "met")
     with_first = met.where("rep != first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
-    links = confirmed(with_first, docs, size, percent)
+    sets = full_sets(met.select(F.col("rep").alias("doc_id")).distinct(), docs, size)
+    links = confirmed(with_first, sets, percent)
 
     # Buckets whose members are not all in one component yet
     near = components(links).withColumnRenamed("node", "rep")
@@ -182,7 +181,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                                          F.sum("n").alias("members")).where("parts > 1 and members > 2")
     apart = materialize(placed.join(split, "bucket").where("rep != first").select(
         "bucket", "rep", "component", "main", "members"), "apart")
-    more = links_across(apart, docs, size, percent)
+    more = links_across(apart, sets, percent)
     if not more.isEmpty():
         near = components(links.unionByName(more)).withColumnRenamed("node", "rep")
 
