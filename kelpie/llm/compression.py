@@ -7,36 +7,37 @@ escapes to the next shorter one, where all bytes that the longer context knows
 are excluded.  The chance of an escape is the context's share of distinct
 followers (q / (n + q) for n followers, q of them distinct).
 
-The followers of a context are also followers of its suffixes, so what is
-excluded depends on the longer context alone.  Each context therefore stores
-the escape and total of its suffix after exclusion, and a whole batch of
-texts is scored with a few table lookups per byte.
+The trie grows with the corpus, so no process holds it whole.  What a byte
+costs depends on it and the ``ORDER`` bytes before it alone.  The contexts that
+end in the same ``SHARED`` bytes are one shard of the trie, in which all their
+strings are scored once; the contexts below that are few and every task has
+them.  Documents then look up their strings: the frequent ones in a table of
+bounded size, all others in a join.
 
 Beside the model, every document gets a word-frequency baseline with add-half
-smoothing.  Frequent words are looked up in a table of bounded size; all other
-words meet their counts in a join.
+smoothing, whose counts are looked up in the same two ways.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelpie.llm.text import text_slices
 from kelpie.session import materialize
 
 ORDER = 5
+SHARED = 3  # at most 2^24 strings of this many bytes, and as many in a shard
 END = b"\n"
-MAX_GRAMS = 1 << 20
-MAX_CELLS = 1 << 25
-MAX_FREQUENT = 1 << 18
+FREQUENT_GRAMS = 1 << 20
+FREQUENT_WORDS = 1 << 18
 MAX_WORD_BYTES = 32
 
 
@@ -45,24 +46,35 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def byte_stream(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Texts end to end, words joined by one space, and where each begins.
+def byte_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the texts with the ``ORDER`` bytes before it, as one
+    integer, and the number of bytes of each text.
 
-    ``ORDER`` end marks come before each text, as its first context, and after
-    the last; one end mark closes each text.
+    Words are joined by one space.  An end mark closes each text, and
+    ``ORDER`` of them are the context of its first byte.
     """
     parts = [END * ORDER + b" ".join(words) + END for words in texts]
-    starts = np.cumsum([0, *map(len, parts)])
-    return np.frombuffer(b"".join(parts) + END * ORDER, np.uint8), starts
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    stream = np.frombuffer(b"".join(parts), np.uint8)
+    grams = np.zeros(max(0, len(stream) - ORDER), np.int64)
+    for i in range(ORDER + 1):
+        grams = grams << 8 | stream[i:i + len(grams)]
+    real = np.ones(len(stream), bool)
+    real[((np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER)).ravel()] = False
+    return grams[real[ORDER:]], sizes - ORDER
 
 
-def gram_keys(stream: np.ndarray) -> np.ndarray:
-    """The ``ORDER + 1`` bytes from each position on, as one integer."""
-    count = len(stream) - ORDER
-    keys = np.zeros(count, np.int64)
-    for i in range(ORDER + 1):
-        keys = keys << 8 | stream[i:count + i]
-    return keys
+def tail(grams: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of each string."""
+    return grams & (1 << 8 * size) - 1
+
+
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 where it is not among the sorted keys."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
 
 
 def _log(x: np.ndarray) -> np.ndarray:
@@ -70,113 +82,128 @@ def _log(x: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class ContextModel:
-    """The trie as tables.  Nodes are strings of up to ORDER + 1 bytes, those
-    that serve as contexts first; ``child`` extends a context by a byte and
-    gives the node ``dead`` where no text did."""
-
-    code: np.ndarray  # column of ``child`` for each byte; 0: in no text
-    child: np.ndarray
-    dead: int
-    count: np.ndarray  # log of a string's count, -inf at 0
-    total: np.ndarray  # log of n + q of a context
-    escape: np.ndarray  # log of q / (n + q)
-    rest_total: np.ndarray  # the same of the context's suffix, without the
-    rest_escape: np.ndarray  # bytes that the context itself knows
+class Contexts:
+    """The trie's contexts of one length, and the bytes that followed them."""
+
+    strings: np.ndarray  # context and follower
+    counts: np.ndarray
+    contexts: np.ndarray
+    n: np.ndarray  # followers of each context
+    q: np.ndarray  # distinct ones
+    rest_n: np.ndarray  # the same of the context one byte shorter, without
+    rest_q: np.ndarray  # the bytes that this context knows
 
     @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray) -> ContextModel:
-        """From counts of strings of ORDER + 1 bytes, the most frequent first;
-        keeps as many of them as ``MAX_CELLS`` table cells hold."""
-        while True:
-            levels = string_levels(keys, counts)
-            used = levels[1][0]
-            rows = sum(len(nodes) for nodes, _ in levels[:-1])
-            if (rows + 1) * (len(used) + 1) <= MAX_CELLS:
-                break
-            keys, counts = keys[:len(keys) // 2], counts[:len(keys) // 2]
-        code = np.zeros(256, np.int64)
-        code[used] = np.arange(1, len(used) + 1)
-        first = np.cumsum([0, *(len(nodes) for nodes, _ in levels)])
-        first[ORDER + 1] += 1
-        child = np.full((rows + 1, len(used) + 1), rows, np.int32)
-        n, q, known_n, known_q = np.zeros((4, rows + 1))
-        suffix = np.zeros(rows + 1, np.int64)
-        for k in range(1, ORDER + 2):
-            (nodes, seen), (shorter, of) = levels[k], levels[k - 1]
-            parent = first[k - 1] + np.searchsorted(shorter, nodes >> 8)
-            child[parent, code[nodes & 255]] = first[k] + np.arange(len(nodes))
-            n += np.bincount(parent, seen, rows + 1)
-            q += np.bincount(parent, seen > 0, rows + 1)
-            if k > 1:
-                tail = np.searchsorted(shorter, nodes & (1 << 8 * (k - 1)) - 1)
-                if k <= ORDER:
-                    suffix[first[k] + np.arange(len(nodes))] = first[k - 1] + tail
-                shared = np.where(seen > 0, of[np.minimum(tail, len(of) - 1)], 0)
-                known_n += np.bincount(parent, shared, rows + 1)
-                known_q += np.bincount(parent, shared > 0, rows + 1)
-        rest_n, rest_q = n[suffix] - known_n, q[suffix] - known_q
-        rest_total = _log(rest_n + rest_q)
-        rest_total[0] = math.log10(max(1, 256 - len(used)))
-        seen = np.concatenate([*(s for _, s in levels[:-1]), [0], levels[-1][1]])
-        return cls(code, child, rows, np.where(seen > 0, _log(seen), -np.inf).astype(np.float32),
-                   _log(n + q), _log(q) - _log(n + q), rest_total, _log(rest_q) - _log(rest_n + rest_q))
-
-    def score(self, stream: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte after those before it."""
-        codes = self.code[stream]
-        contexts, longer = [np.zeros(len(stream), np.int32)], []
-        for k in range(ORDER + 1):
-            longer.append(self.child[contexts[k], codes])
-            contexts.append(np.concatenate([[np.int32(self.dead)], longer[k][:-1]]))
-        result = self.count[longer[ORDER]] - self.total[contexts[ORDER]]
-        open_ = np.flatnonzero(np.isneginf(result))
-        below = np.full(len(open_), -self.rest_total[0])  # by contexts shorter than k, without what context k knows
-        for k in range(ORDER + 1):
-            context, count = contexts[k][open_], self.count[longer[k][open_]]
-            known, alive = ~np.isneginf(count), context != self.dead
-            result[open_] = np.where(alive, np.where(known, count - self.total[context],
-                                                     self.escape[context] + below), result[open_])
-            if k < ORDER:
-                above = contexts[k + 1][open_]
-                below = np.where(known, count - self.rest_total[above], self.rest_escape[above] + below)
-        return result
-
-
-def string_levels(keys: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Sorted strings of 0, 1, ... ORDER + 1 bytes with their counts.  Every
-    suffix of a string is there too, if need be with count 0."""
-    order = np.argsort(keys)
-    levels = [(keys[order], counts[order].astype(float))]
-    for k in range(ORDER, -1, -1):
-        longer, seen = levels[0]
-        prefixes, at = np.unique(longer >> 8, return_inverse=True)
-        nodes = np.union1d(prefixes, longer & (1 << 8 * k) - 1)
-        sums = np.zeros(len(nodes))
-        sums[np.searchsorted(nodes, prefixes)] = np.bincount(at, seen)
-        levels.insert(0, (nodes, sums))
-    return levels
-
-
-def training_counts(docs: DataFrame, is_training: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Counts over the training documents: rows with a ``word`` (null in both
-    columns: ends of documents) or a ``gram`` of ORDER + 1 bytes, and ``n``."""
+    def build(cls, grams: np.ndarray, counts: np.ndarray, length: int, shorter: Contexts | None) -> Contexts:
+        strings, at = np.unique(tail(grams, length + 1), return_inverse=True)
+        counts = np.bincount(at, counts, len(strings))
+        contexts, at = np.unique(strings >> 8, return_inverse=True)
+        n, q = np.bincount(at, counts, len(contexts)), np.bincount(at, minlength=len(contexts))
+        rest_n, rest_q = 0 * n, 0 * q
+        if shorter:
+            suffix = tail(contexts, length - 1)
+            known = look_up(shorter.strings, shorter.counts, tail(strings, length))
+            rest_n = look_up(shorter.contexts, shorter.n, suffix) - np.bincount(at, known, len(contexts))
+            rest_q = look_up(shorter.contexts, shorter.q, suffix) - q
+        return cls(strings, counts, contexts, n, q, rest_n, rest_q)
+
+
+def build_trie(grams: np.ndarray, counts: np.ndarray, lower: Sequence[Contexts] = (), order: int = ORDER) -> list[Contexts]:
+    """Contexts of 0 to ``order`` bytes from counted strings; ``lower`` has the
+    shorter ones if they are known already."""
+    trie = list(lower)
+    for length in range(len(trie), order + 1):
+        trie.append(Contexts.build(grams, counts, length, trie[-1] if trie else None))
+    return trie
+
+
+def byte_scores(trie: list[Contexts], grams: np.ndarray) -> np.ndarray:
+    """log10 probability of each string's last byte after the others."""
+    score = below = np.full(len(grams), -math.log10(max(1, 256 - len(trie[0].strings))))
+    before = np.zeros(len(grams))
+    for length, level in enumerate(trie):
+        context = tail(grams, length + 1) >> 8
+        n, q, rest_n, rest_q = (look_up(level.contexts, x, context) for x in (level.n, level.q, level.rest_n, level.rest_q))
+        if length:  # by shorter contexts, without the bytes that this one knows
+            below = np.where(before > 0, _log(before), _log(rest_q) + below) - _log(rest_n + rest_q)
+        before = look_up(level.strings, level.counts, tail(grams, length + 1))
+        seen = np.where(before > 0, _log(before), _log(q) + below) - _log(n + q)
+        score = np.where(n > 0, seen, score)
+    return score
+
+
+def corpus_counts(docs: DataFrame) -> DataFrame:
+    """Strings and words of all documents (text, held_out).
+
+    Rows have a ``word`` or a ``gram`` (neither: ends of documents), ``n``, how
+    often the training documents have it, and ``seen``, how often all have it.
+    Words of held-out documents are left out.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts = [text_words(t) for t in batch.column("text").to_pylist()]
-            words = Counter(w for words in texts for w in words)
-            grams, n = np.unique(gram_keys(byte_stream(texts)[0]), return_counts=True)
+            training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+            words = Counter(w for words, t in zip(texts, training) if t for w in words)
+            grams, sizes = byte_grams(texts)
+            grams, seen = np.unique(grams << 1 | np.repeat(training, sizes), return_counts=True)
+            others = len(words) + 1
+            times = np.concatenate([np.fromiter(words.values(), np.int64, len(words)), [training.sum()], seen])
             yield pa.record_batch({
                 "word": pa.array([*words, *[None] * (len(grams) + 1)], pa.binary()),
-                "gram": pa.array(np.concatenate([np.zeros(len(words) + 1, np.int64), grams]),
-                                 mask=np.arange(len(words) + 1 + len(grams)) <= len(words)),
-                "n": pa.array([*words.values(), len(texts), *n.tolist()], pa.int64())})
+                "gram": pa.array(np.concatenate([np.zeros(others, np.int64), grams >> 1]), mask=np.arange(len(times)) < others),
+                "n": times * np.concatenate([np.ones(others, np.int64), grams & 1]), "seen": times})
 
-    rows = is_training(docs).select("text").mapInArrow(count, "word binary, gram long, n long")
-    return rows.groupBy("word", "gram").agg(F.sum("n").alias("n"))
+    rows = docs.select("text", "held_out").mapInArrow(count, "word binary, gram long, n long, seen long")
+    return rows.groupBy("word", "gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
-def score_documents(docs: DataFrame, held_out) -> DataFrame:
+def scored_grams(grams: DataFrame) -> DataFrame:
+    """Adds ``value``, the log10 probability of the last byte, to every gram."""
+    short = grams.where("n > 0").groupBy(F.col("gram").bitwiseAND((1 << 8 * SHARED) - 1).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    lower = grams.sparkSession.sparkContext.broadcast(
+        build_trie(short["gram"].to_numpy(), short["n"].to_numpy(), order=SHARED - 1))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def scored() -> pa.RecordBatch:
+            gram, n, seen = (np.concatenate(x) for x in zip(*waiting))
+            known = n > 0
+            value = byte_scores(build_trie(gram[known], n[known], lower.value), gram)
+            return pa.record_batch({"gram": gram, "seen": seen, "value": value})
+
+        waiting, last = [], None
+        for batch in batches:
+            shard, *columns = (batch.column(c).to_numpy() for c in ("shard", "gram", "n", "seen"))
+            if not len(shard):
+                continue
+            if last is not None and shard[-1] != last:  # all shards but the newest are complete
+                cut = np.searchsorted(shard, shard[-1])
+                waiting.append([c[:cut] for c in columns])
+                yield scored()
+                waiting, columns = [], [c[cut:] for c in columns]
+            waiting.append(columns)
+            last = shard[-1]
+        if waiting:
+            yield scored()
+
+    shard = F.shiftright("gram", 8).bitwiseAND((1 << 8 * SHARED) - 1)
+    return (grams.select("gram", "n", "seen", shard.alias("shard")).repartition("shard").sortWithinPartitions("shard")
+            .mapInArrow(score, "gram long, seen long, value double"))
+
+
+def most_frequent(rows: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest ``seen``, ``most`` of them or somewhat fewer:
+    counts that differ by less than a tenth stay together."""
+    size = F.floor(8 * F.log2("seen"))
+    least, total = math.inf, 0
+    for r in sorted(rows.groupBy(size.alias("size")).count().collect(), reverse=True):
+        total += r["count"]
+        if total > most:
+            break
+        least = r["size"]
+    return rows.where(size >= F.lit(float(least)))
+
+
+def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Scores every document (doc_id, text) with a model of those for which
     the condition ``held_out`` is not true.
 
@@ -188,47 +215,53 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     scored each for itself; an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = materialize(training_counts(docs, lambda d: d.where("not held_out")), "counts")
-    words = counts.where("gram is null")
-    n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    counts = materialize(corpus_counts(docs), "counts")
+    words = counts.where("gram is null and n > 0")
+    n_all, n_distinct, ends = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.coalesce(F.sum(F.when(F.col("word").isNull(), F.col("n"))), F.lit(0))).first()
     total = n_all + 0.5 * (n_distinct + 1)
-    grams = counts.where("gram is not null").orderBy(F.desc("n"), "gram").limit(MAX_GRAMS).toArrow()
-    frequent = (words.where(f"word is not null and length(word) <= {MAX_WORD_BYTES}")
-                .orderBy(F.desc("n"), "word").limit(MAX_FREQUENT).toArrow())
-    ends = words.where("word is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    value_of = dict(zip(frequent["word"].to_pylist(),
-                        np.log10((frequent["n"].to_numpy() + 0.5) / total).tolist()))
+    words = words.where("word is not null").select("word", "seen", F.log10((F.col("n") + 0.5) / F.lit(total)).alias("value"))
+    grams = materialize(scored_grams(counts.where("gram is not null")), "grams")
+
+    top_words = most_frequent(words.where(f"length(word) <= {MAX_WORD_BYTES}"), FREQUENT_WORDS).select("word", "value").toArrow()
+    top_grams = most_frequent(grams, FREQUENT_GRAMS).select("gram", "value").toArrow().sort_by("gram")
     shared = docs.sparkSession.sparkContext.broadcast((
-        ContextModel.build(grams["gram"].to_numpy(), grams["n"].to_numpy()), value_of))
-    end_value = math.log10((ends + 0.5) / total) if total else 0.0
+        dict(zip(top_words["word"].to_pylist(), top_words["value"].to_pylist())),
+        top_grams["gram"].to_numpy(), top_grams["value"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, values = shared.value
+        word_values, keys, values = shared.value
         for batch in text_slices(batches, limit=1 << 21):
             texts = [text_words(t) for t in batch.column("text").to_pylist()]
-            stream, starts = byte_stream(texts)
-            logs = model.score(stream)
-            logs[(starts[:-1, None] + np.arange(ORDER)).ravel()] = 0
-            found = [[values.get(w) for w in words] for words in texts]
-            rare = [[w for w, v in zip(words, known) if v is None] for words, known in zip(texts, found)]
+            found = [[word_values.get(w) for w in words] for words in texts]
+            grams, sizes = byte_grams(texts)
+            logs = look_up(keys, values, grams)  # below 0 for every known string
+            rare, text = np.flatnonzero(logs == 0), np.repeat(np.arange(len(texts)), sizes)
+            ends = np.searchsorted(text[rare], np.arange(len(texts) + 1)).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
                 "n_tokens": pa.array([len(w) + 1 for w in texts], pa.int64()),
-                "frequent_score": pa.array([math.fsum(v for v in known if v is not None) for known in found], pa.float64()),
-                "score": np.add.reduceat(logs.astype(float), starts[:-1]),
-                "rare": pa.array(rare, pa.list_(pa.binary()))})
+                "base": pa.array([math.fsum(v for v in known if v is not None) for known in found], pa.float64()),
+                "score": np.bincount(text, logs, len(texts)),
+                "words": pa.array([[w for w, v in zip(words, known) if v is None] for words, known in zip(texts, found)], pa.list_(pa.binary())),
+                "grams": pa.ListArray.from_arrays(ends, grams[rare])})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = materialize(docs.mapInArrow(
-        score, f"doc_id {id_type}, held_out boolean, n_tokens long, frequent_score double, score double, rare array<binary>")
+        score, f"doc_id {id_type}, held_out boolean, n_tokens long, base double, score double, words array<binary>, grams array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    met = rare.join(words.where("word is not null").select("word", "n"), "word", "left")
-    sums = met.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total))).alias("rare_score"),
-        F.sum(F.when(F.col("n").isNull(), F.col("times")).otherwise(0)).alias("unknown"))
-    return scored.drop("rare").join(sums, "row", "left").select(
+
+    def looked_up(kind: str, table: DataFrame, name: str) -> DataFrame:
+        """Per row: the sum of the values of its rare units, and how many have none."""
+        units = scored.select("row", F.explode(kind + "s").alias(kind)).groupBy("row", kind).agg(F.count(F.lit(1)).alias("times"))
+        return units.join(table.select(kind, "value"), kind, "left").groupBy("row").agg(
+            F.sum(F.col("times") * F.coalesce("value", F.lit(unknown))).alias(name),
+            F.sum(F.when(F.col("value").isNull(), F.col("times")).otherwise(0)).alias(name + "_unknown"))
+
+    unknown, end_value = (math.log10((n + 0.5) / total) for n in (0, ends))
+    return scored.join(looked_up("word", words, "more_base"), "row", "left").join(looked_up("gram", grams, "more_score"), "row", "left").select(
         "doc_id", "held_out", "n_tokens",
-        (F.col("n_tokens") - F.coalesce("unknown", F.lit(0)) - F.lit(int(ends == 0))).alias("n_known"),
+        (F.col("n_tokens") - F.coalesce("more_base_unknown", F.lit(0)) - F.lit(int(ends == 0))).alias("n_known"),
         F.lit(int(n_all)).alias("train_tokens"),
-        (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) + F.lit(end_value)).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + F.lit(end_value)).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))

@@ -93,21 +93,30 @@ def test_byte_bpe_equals_one_pass_encoding(docs, texts, chunk, overlap):
         assert r.ids == encoding.encode_ordinary(texts[r.doc_id] or "") and bytes(r.decoded) == (texts[r.doc_id] or "").encode()
 
 
-def test_context_model_is_a_distribution_and_baseline_is_exact(docs, nothing, texts):
-    stream, _ = compression.byte_stream([compression.text_words(t) for t in texts.values()])
-    keys, counts = np.unique(compression.gram_keys(stream), return_counts=True)
-    model = compression.ContextModel.build(keys, counts)
-    for context in (b"\n\n\n\n\n", b" the ", b"qqqqq"):
-        total = sum(10.0 ** model.score(np.frombuffer(context + bytes([b]), np.uint8))[-1] for b in range(256))
-        assert total == pytest.approx(1, abs=1e-5)
-    train = Counter(w for i, t in texts.items() if i % 5 for w in [*compression.text_words(t), None])
+def test_context_model_is_a_distribution(texts):
+    grams, _ = compression.byte_grams([compression.text_words(t) for t in texts.values()])
+    trie = compression.build_trie(*np.unique(grams, return_counts=True))
+    for context in (b"\n\n\n\n\n", b" the ", b"qqqqq", b"xw12 "):
+        following = np.arange(256) + (int.from_bytes(context) << 8)
+        assert (10 ** compression.byte_scores(trie, following)).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("frequent", [1 << 18, 50])
+def test_scores_equal_those_of_the_whole_trie(docs, nothing, texts, frequent, monkeypatch):
+    monkeypatch.setattr(compression, "FREQUENT_GRAMS", frequent)
+    monkeypatch.setattr(compression, "FREQUENT_WORDS", frequent)
+    training = [compression.text_words(t) for i, t in texts.items() if i % 5]
+    trie = compression.build_trie(*np.unique(compression.byte_grams(training)[0], return_counts=True))
+    train = Counter(w for words in training for w in [*words, None])
     n = sum(train.values())
     total = n + 0.5 * (len(train) + 1)
-    for r in compression.score_documents(docs, F.col("doc_id") % 5 == 0).collect():
+    rows = compression.score_documents(docs, F.col("doc_id") % 5 == 0).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
         tokens = [*compression.text_words(texts[r.doc_id]), None]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(w in train for w in tokens), n)
         assert r.base_score == pytest.approx(sum(math.log10((train[w] + 0.5) / total) for w in tokens))
-        assert r.score < 0
+        assert r.score == pytest.approx(compression.byte_scores(trie, compression.byte_grams([tokens[:-1]])[0]).sum())
     assert compression.score_documents(nothing, F.lit(False)).count() == 0
 
 
