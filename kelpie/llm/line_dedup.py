@@ -27,7 +27,8 @@ from kelpie.llm.text import text_slices
 from kelpie.session import materialize
 
 SPACES = b" \t\n\r\x0b\x0c"
-SHARDS = 64
+SHARDS = 64  # at least; more once a shard would hold over SHARD_KEYS keys
+SHARD_KEYS = 1 << 20
 SLOTS = 4
 KICKS = 500
 
@@ -122,8 +123,8 @@ def line_references(docs: DataFrame, least: int) -> DataFrame:
             .mapInArrow(keys, f"key binary, doc_id {id_type}").distinct())
 
 
-def _shard() -> Column:
-    return F.pmod(F.xxhash64("key"), F.lit(SHARDS)).cast("int")
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
 
 
 def _count(references: DataFrame) -> DataFrame:
@@ -164,6 +165,7 @@ class LineIndex:
     counts: DataFrame
     filters: DataFrame
     least: int
+    shards: int = SHARDS
 
     @classmethod
     def empty(cls, spark: SparkSession, id_type: str = "bigint", least: int = 10) -> LineIndex:
@@ -174,16 +176,21 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> LineIndex:
         """Adds documents (doc_id, text) that the index does not hold yet."""
         added = materialize(line_references(docs, self.least), "references")
-        batch = materialize(_count(added).withColumn("shard", _shard()), "batch")
-        known = (batch.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        batch = materialize(_count(added), "batch")
+        # A large batch meets each filter in several parts
+        parts = 1 + batch.count() // (self.shards * SHARD_KEYS)
+        dealt = batch.select("key", _shard(self.shards).alias("shard"), F.pmod(F.hash("key"), F.lit(parts)).cast("int").alias("part"))
+        filters = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        known = (dealt.groupBy("shard", "part").cogroup(filters.groupBy("shard", "part"))
                  .applyInArrow(_known, "key binary"))
         before = self.counts.join(known, "key")
-        merged = batch.drop("shard").unionByName(before).groupBy("key").agg(
+        merged = batch.unionByName(before).groupBy("key").agg(
             F.sum("documents").alias("documents"), F.min("keeper").alias("keeper"))
         counts = materialize(self.counts.join(known, "key", "left_anti").unionByName(merged), "counts")
-        filters = materialize(counts.select("key", _shard().alias("shard")).groupBy("shard")
+        shards = max(self.shards, 1 + counts.count() // SHARD_KEYS)
+        filters = materialize(counts.select("key", _shard(shards).alias("shard")).groupBy("shard")
                               .applyInArrow(_build, "shard int, filter binary"), "filters")
-        return LineIndex(self.references.unionByName(added), counts, filters, self.least)
+        return LineIndex(self.references.unionByName(added), counts, filters, self.least, shards)
 
     def delete(self, docs: DataFrame) -> LineIndex:
         """Takes documents out by doc_id and restores what only they repeated."""
@@ -192,10 +199,10 @@ class LineIndex:
         references = materialize(self.references.join(ids, "doc_id", "left_anti"), "references")
         again = _count(references.join(gone, "key", "left_semi"))
         counts = materialize(self.counts.join(gone, "key", "left_anti").unionByName(again), "counts")
-        dropped = gone.join(counts, "key", "left_anti").withColumn("shard", _shard())
+        dropped = gone.join(counts, "key", "left_anti").withColumn("shard", _shard(self.shards))
         filters = materialize(self.filters.groupBy("shard").cogroup(dropped.groupBy("shard"))
                               .applyInArrow(_take_out, "shard int, filter binary"), "filters")
-        return LineIndex(references, counts, filters, self.least)
+        return LineIndex(references, counts, filters, self.least, self.shards)
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Drops from ``docs`` the lines that a document of the index with a

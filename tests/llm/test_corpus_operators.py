@@ -140,7 +140,10 @@ def test_cutoffs_need_enough_labels(spark):
     assert kept == {("en", True): True, ("en", False): False, (None, True): True, (None, False): True}
 
 
-def test_line_dedup_is_reversible(docs, texts):
+@pytest.mark.parametrize("shard_keys", [line_dedup.SHARD_KEYS, 1])
+def test_line_dedup_is_reversible(docs, texts, shard_keys, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", shard_keys)
+
     def expected(held):
         holders = defaultdict(set)
         for i, t in held.items():
