@@ -72,17 +72,19 @@ def episode_summary(log: DataFrame) -> DataFrame:
 
 def reverse_discounted(df: DataFrame, partition: Sequence[str], position: str, value: Column,
                        factor: Column) -> Column:
-    """``G_t = v_t + factor * G_(t+1)`` over ascending positions, as a window.
+    """``G_t = v_t + factor * G_(t+1)`` over consecutive positions, as windows.
 
-    Written as ``sum_{k >= t} factor^(k - p0) v_k / factor^(t - p0)`` with
-    ``p0`` the partition's first position; exact while ``factor`` to the
-    partition length stays above the double range (e.g. 13,000 steps at 0.95).
+    Powers of ``factor`` would underflow over a very long partition, so the sum
+    goes to the end of the next block of positions.  A block is so long that
+    what lies beyond weighs less than e^-300.
     """
-    w_all = Window.partitionBy(*partition)
-    w_after = Window.partitionBy(*partition).orderBy(position).rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
-    rel = F.col(position) - F.min(position).over(w_all)
-    return F.sum(value * F.pow(factor, rel)).over(w_after) / F.pow(factor, rel)
+    block_size = F.when((factor > 0) & (factor < 1), F.greatest(F.lit(1), F.floor(-300 / F.log(factor)))).otherwise(1 << 31)
+    block = F.floor(F.col(position) / block_size)
+    weight = F.pow(factor, F.col(position) - block * block_size)
+    rest_of_block = F.sum(value * weight).over(
+        Window.partitionBy(*partition, block).orderBy(F.desc(position)).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    next_block = F.sum(value * weight).over(Window.partitionBy(*partition).orderBy(block).rangeBetween(1, 1))
+    return (rest_of_block + F.coalesce(next_block, F.lit(0.0)) * F.pow(factor, block_size)) / weight
 
 
 def discounted_returns(log: DataFrame, gamma: Column) -> DataFrame:
@@ -123,7 +125,7 @@ def gae(steps: DataFrame, gamma: float, lam: float) -> DataFrame:
     where the step has no TD error; such a step breaks the chain.
     """
     pos = with_position(steps)
-    after = Window.partitionBy(EPISODE).orderBy("position").rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(EPISODE).orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, -1)
     pos = pos.withColumn("_seg", F.coalesce(F.sum(F.col("delta").isNull().cast("int")).over(after), F.lit(0)))
     chain = pos.where(F.col("delta").isNotNull())
     adv = reverse_discounted(chain, [EPISODE, "_seg"], "position", F.col("delta"), F.lit(gamma * lam))

@@ -224,3 +224,19 @@ def test_refreshed_players_written_as_new_version(spark, sf001, tmp_path):
     before = wh.read("Players").count()
     path = L.refresh_players_version(spark, wh, sf001)
     assert spark.read.parquet(path).count() == before and wh.read("Players").count() == before
+
+
+def test_very_long_episodes_keep_returns_and_advantages(spark):
+    steps = 50_000
+    log = spark.range(steps).select(
+        F.lit(1).alias("episode_id"), F.col("id").cast("int").alias("step"), (F.col("id") % 7 - 2.0).alias("reward"),
+        F.when(F.col("id") != 30_000, F.col("id") % 5 - 1.0).alias("delta"))
+    returns = {r.step: r.return_raw for r in R.discounted_returns(log, F.lit(0.95)).select("step", "return_raw").collect()}
+    advantages = {r.step: r.advantage for r in R.gae(log, 0.99, 0.95).select("step", "advantage").collect()}
+    assert len(returns) == steps and len(advantages) == steps - 1
+    total = chain = 0.0
+    for t in reversed(range(steps)):
+        total = t % 7 - 2.0 + 0.95 * total
+        assert returns[t] == pytest.approx(total, abs=1e-9)
+        chain = 0.0 if t == 30_000 else t % 5 - 1.0 + 0.99 * 0.95 * chain
+        assert t == 30_000 or advantages[t] == pytest.approx(chain, abs=1e-9)
