@@ -8,9 +8,8 @@ handful of numbers; Spark brings only those, and the weights, to the driver.
 * Full-batch training sums per-partition gradients each step, which equals
   a single-machine full-batch step exactly.
 * Mini-batch training runs the mini-batch steps inside each task on its own
-  rows and averages the weights after every epoch (local SGD).  The training
-  table is spread over just enough partitions that each holds many batches,
-  so small tables train as one exact sequential run.
+  rows and averages the weights after every epoch (local SGD).  Tables of
+  every size train this way; larger ones on more partitions.
 """
 
 from __future__ import annotations
@@ -219,14 +218,15 @@ def fit_full_batch(df: DataFrame, features: Sequence[str], label: str, sizes: Se
 
 def fit_mini_batch(df: DataFrame, features: Sequence[str], label: str, sizes: Sequence[int], head: str,
                    loss: str, lr: float, epochs: int, batch_size: int, seed: int, dropout: float = 0.0,
-                   rows_per_task: int = 65536, on_epoch=None) -> Network:
-    """Mini-batch Adam with per-epoch weight averaging across tasks.
+                   least_tasks: int = 4, rows_per_task: int = 65536, on_epoch=None) -> Network:
+    """Mini-batch Adam with per-epoch weight averaging across tasks, of which
+    there are ``least_tasks`` or more and none has over ``rows_per_task`` rows.
 
     ``on_epoch(epoch, network, mean_train_batch_loss)`` runs after each
     epoch (e.g. to score a dev split).
     """
     rows = df.count()
-    tasks = max(1, math.ceil(rows / rows_per_task))
+    tasks = max(least_tasks, math.ceil(rows / rows_per_task))
     cached = df.select(*features, label).repartition(tasks).persist()
     net = Network.init(sizes, head, seed)
     state = Adam(net.params(), lr)
