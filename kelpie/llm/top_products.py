@@ -45,8 +45,11 @@ class Best:
         self.found = [(np.zeros(0), np.zeros(0, np.int64)) for _ in ids]
 
     def search(self, vectors: np.ndarray, ids: np.ndarray) -> None:
-        """Looks through one bucket, given from the longest vector on."""
+        """Looks through one bucket of one vector or more.  It is sorted here,
+        since a task may read several files one after the other."""
         lengths = np.linalg.norm(vectors, axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        vectors, ids, lengths = vectors[order], ids[order], lengths[order]
         longest = lengths[0]
         lists: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for q in range(len(self.ids)):

@@ -197,6 +197,13 @@ def test_largest_products_are_exact(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_buckets_may_join_files_in_any_order():
+    short, long = np.array([[3.0, 0.0], [2.0, 0.0]]), np.array([[90.0, 10.0], [80.0, 0.0]])
+    best = top_products.Best(np.array([[1.0, 0.0]]), np.array([9]), k=2, floor=np.array([50.0]))
+    best.search(np.concatenate([short, long]), np.arange(4))
+    assert [x.tolist() for x in best.found[0]] == [[90.0, 80.0], [2, 3]]
+
+
 def test_near_duplicates_reach_over_links(docs, nothing, texts):
     def shingles(t):
         w = tuple((t or "").encode().lower().split())
