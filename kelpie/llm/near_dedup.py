@@ -41,7 +41,7 @@ def shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
     words = words_of(*flat_bytes(batch.column("text")), lower=True)
     h = words.hashes
     runs = h.copy()
-    for k in range(1, size):
+    for k in range(1, min(size, len(h))):
         runs[:len(h) - k] = mix(runs[:len(h) - k] * np.uint64(3) + h[k:])
     sets = []
     for first, stop in zip(words.first[:-1].tolist(), words.first[1:].tolist()):

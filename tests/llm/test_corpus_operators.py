@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -204,6 +205,12 @@ def test_buckets_may_join_files_in_any_order():
     assert [x.tolist() for x in best.found[0]] == [[90.0, 80.0], [2, 3]]
 
 
+@pytest.mark.parametrize("text, runs", [("", 0), ("two words", 1), ("only three words", 1), ("a b c d e f", 2)])
+def test_a_batch_may_be_shorter_than_a_run(text, runs):
+    sets = near_dedup.shingle_sets(pa.record_batch({"text": [text]}), size=5)
+    assert [len(s) for s in sets] == [runs]
+
+
 def test_near_duplicates_reach_over_links(docs, nothing, texts):
     def shingles(t):
         w = tuple((t or "").encode().lower().split())
