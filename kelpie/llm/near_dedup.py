@@ -113,25 +113,43 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(both.where(100 * shared >= percent * union).select("a", "b"), "confirmed")
 
 
+def block_pairs(apart: DataFrame) -> DataFrame:
+    """Cells of two blocks each, in which a bucket's members meet.
+
+    ``apart`` has bucket, rep, component, main (the bucket's largest component),
+    members (their number) and outside (how many are not in main).  Both kinds
+    of members are cut into blocks of about ``BLOCK``.  Each block of outside
+    members meets itself, the others and those of the main component, which need
+    not meet each other.  Returns cell, rep, component, left and right: the
+    sides of the cell on which the member stands, both if a block meets itself.
+    """
+    is_outside = F.col("component") != F.col("main")
+    outer = F.ceil(F.col("outside") / BLOCK).cast("int")
+    inner = F.ceil((F.col("members") - F.col("outside")) / BLOCK).cast("int")
+    place = F.xxhash64("rep")
+    own = F.when(is_outside, F.pmod(place, outer)).otherwise(outer + F.pmod(place, inner)).cast("int")
+    others = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
+    met = apart.select("bucket", "rep", "component", own.alias("own"), F.explode(others).alias("other"))
+    return met.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "rep", "component",
+                      (F.col("own") <= F.col("other")).alias("left"), (F.col("own") >= F.col("other")).alias("right"))
+
+
 def links_across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between members of a bucket that are in different components.
 
-    ``apart`` has bucket, rep, component, main (the bucket's largest component)
-    and members (their number).  A bucket's members are cut into blocks; each
-    block meets the members outside the main component, and one link for each
+    ``apart`` is that of ``block_pairs``.  In each cell, one link for each
     member and component comes back, however many there are.
     """
     id_type = sets.schema["doc_id"].dataType.simpleString()
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
-    cells = apart.select("bucket", "rep", "component", (F.col("component") != F.col("main")).alias("outside"), own.alias("own"), F.explode(
-        F.when(F.col("component") != F.col("main"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block"))
-    rows = cells.join(sets.withColumnRenamed("doc_id", "rep"), "rep").withColumn("cell", F.xxhash64("bucket", "block"))
+    cells = materialize(block_pairs(apart), "cells")
+    # A task's share holds about two blocks, however many cells there are
+    spread = max(SPREAD, cells.count() // (2 * BLOCK))
+    rows = cells.join(sets.withColumnRenamed("doc_id", "rep"), "rep")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("cell").combine_chunks()
-        cell, rep, component = (table[c].to_numpy() for c in ("cell", "rep", "component"))
-        outside, here = table["outside"].to_numpy(), table["own"].to_numpy() == table["block"].to_numpy()
+        cell, rep, component, left, right = (
+            table[c].to_numpy() for c in ("cell", "rep", "component", "left", "right"))
         sizes = pc.list_value_length(table["set"]).to_numpy().astype(np.int64)
         values, ends = table["set"].combine_chunks().flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)]]).tolist()
@@ -139,18 +157,18 @@ def links_across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for a, b in zip(cuts[:-1], cuts[1:]):
             distinct, ids = np.unique(values[ends[a]:ends[b]], return_inverse=True)
             begins = ends[a:b] - ends[a]
-            for x in np.flatnonzero(outside[a:b]).tolist():
+            for x in np.flatnonzero(left[a:b]).tolist():
                 mine = np.zeros(len(distinct), np.int64)
                 mine[ids[begins[x]:begins[x] + sizes[a + x]]] = 1
                 shared = np.add.reduceat(mine[ids], begins)
                 close = 100 * shared >= percent * (sizes[a:b] + sizes[a + x] - shared)
-                other = np.flatnonzero(close & here[a:b] & (component[a:b] != component[a + x]))
+                other = np.flatnonzero(close & right[a:b] & (component[a:b] != component[a + x]))
                 _, one = np.unique(component[a:b][other], return_index=True)
                 found += [(rep[a + x], rep[a + y]) for y in other[one]]
         first, second = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(first, table["rep"].type), "b": pa.array(second, table["rep"].type)})
 
-    return materialize(rows.drop("bucket").groupBy(F.pmod("cell", F.lit(SPREAD))).applyInArrow(
+    return materialize(rows.groupBy(F.pmod("cell", F.lit(spread))).applyInArrow(
         compare, f"a {id_type}, b {id_type}").distinct(), "across")
 
 
@@ -178,9 +196,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     placed = met.join(near, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     shares = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     split = shares.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"),
-                                         F.sum("n").alias("members")).where("parts > 1 and members > 2")
+                                         F.sum("n").alias("members"), (F.sum("n") - F.max("n")).alias("outside")
+                                         ).where("parts > 1 and members > 2")
     apart = materialize(placed.join(split, "bucket").where("rep != first").select(
-        "bucket", "rep", "component", "main", "members"), "apart")
+        "bucket", "rep", "component", "main", "members", "outside"), "apart")
     more = links_across(apart, sets, percent)
     if not more.isEmpty():
         near = components(links.unionByName(more)).withColumnRenamed("node", "rep")

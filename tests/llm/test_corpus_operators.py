@@ -230,6 +230,22 @@ def test_near_duplicates_reach_over_links(docs, nothing, texts):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_hot_buckets_are_compared_in_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    # Runs 0 to 9 of each set name its group of three; 200 members are in the main component
+    sets = {i: sorted({*range(i // 3 * 100, i // 3 * 100 + 9), i % 3 + 10_000_000}) for i in range(600)}
+    component = {i: 0 if i < 200 else i for i in sets}
+    apart = spark.createDataFrame([(1, i, c, 0, 600, 400) for i, c in component.items()],
+                                  "bucket long, rep long, component long, main long, members long, outside long")
+    held = near_dedup.block_pairs(apart).groupBy("cell").count().agg(F.max("count")).first()[0]
+    assert held <= 4 * 20
+    table = spark.createDataFrame(list(sets.items()), "doc_id long, set array<long>")
+    found = {(component[r.a], component[r.b]) for r in near_dedup.links_across(apart, table, 80).collect()}
+    expected = {frozenset((component[i], component[j])) for i in sets for j in range(i // 3 * 3, i // 3 * 3 + 3)
+                if component[i] != component.get(j, component[i])}
+    assert set(map(frozenset, found)) == expected
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.components(links).collect()}
