@@ -5,8 +5,10 @@ words).  How high is too high is decided on labelled documents, for each
 stratum (language) on its own: a cutoff is certified if the exact binomial
 probability of seeing so few good documents rejected, were the true rate of
 false rejection above ``risk``, stays below ``error`` divided by the number of
-cutoffs tried.  Of the certified cutoffs, the one that rejects most of the bad
-documents is used; a stratum with too few labels gets none.
+strata and rules.  The cutoffs of a rule share that error, as they are tested in
+a fixed sequence, from the loosest down to the first that fails.  Of the
+certified cutoffs, the one that rejects most of the bad documents is used; a
+stratum with too few labels gets none.
 
 Everything is Spark SQL, evaluated inside each document's own row.
 """
@@ -104,7 +106,9 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.01
     tried = (bins.where("exceeded > 0").withColumn("cutoff", F.explode(F.expr("sequence(0, exceeded - 1)")))
              .groupBy("stratum", "rule", "cutoff").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
     chance = binomial_tail(F.col("good"), F.col("n"), risk / len(RULES))
-    tests = max(1, strata) * len(RULES) * len(CUTOFFS)
+    # A stricter cutoff rejects no fewer good documents and has no smaller
+    # chance, so those below the bound are the ones before the first failure.
+    tests = max(1, strata) * len(RULES)
     best = F.max(F.struct("bad", "cutoff")).alias("best")
     return (tried.join(totals, ["stratum", "rule"]).where((F.col("bad") > 0) & (chance <= error / tests))
             .groupBy("stratum", "rule").agg(best)

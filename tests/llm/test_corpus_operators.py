@@ -141,6 +141,18 @@ def test_cutoffs_need_enough_labels(spark):
     assert kept == {("en", True): True, ("en", False): False, (None, True): True, (None, False): True}
 
 
+def test_cutoffs_of_a_rule_share_their_error(spark):
+    # 1,227 labelled good documents are enough for one stratum and three rules
+    good, bad = F.lit(0), F.lit(5)
+    measured = spark.range(1500).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("stratum"), F.when(F.col("id") < 1300, good).otherwise(bad).alias("n_symbols"),
+        F.lit(100).alias("word_chars"), F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"), F.lit(20).alias("n_words"))
+    labels = measured.select("doc_id", (F.col("n_symbols") == 0).cast("int").alias("quality"))
+    assert [tuple(r) for r in quality.certified_cutoffs(measured, labels).collect()] == [("en", "symbols", 0.03)]
+    few = labels.where("doc_id >= 100")
+    assert quality.certified_cutoffs(measured, few).count() == 0
+
+
 @pytest.mark.parametrize("shard_keys", [line_dedup.SHARD_KEYS, 1])
 def test_line_dedup_is_reversible(docs, texts, shard_keys, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARD_KEYS", shard_keys)
