@@ -2,10 +2,13 @@
 
 Each line's quote level is the number of ``>`` signs before it.  Lines and
 paragraphs of a message's own text and of its quotes are normalised and
-hashed; a quoted passage then meets the message that first wrote it.  The
-message that explains most of the nearest quote is the parent.  Passages that
-many messages contain say little and weigh less, and every passage points to
-one message only, so common phrases cost no more than rare ones.
+hashed, alone and together with the deeper quotes below them; a quoted passage
+then meets the last message before it that wrote the same.  One that answered
+the same deeper quotes comes first, so a short or copied message is found in
+its own conversation.  The message that explains most of the nearest quote is
+the parent.  Passages that many messages contain say little and weigh less, and
+every passage points to one message only, so common phrases cost no more than
+rare ones.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kelpie.llm.components import follow_parents
 from kelpie.llm.text import text_slices
-from kelpie.operators.scan import assign_ids
+from kelpie.operators.scan import assign_ids, ordered_scan
 from kelpie.session import materialize
 
 MARKS = re.compile(r"(?:[ \t]*>)*")
@@ -41,16 +44,40 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return lines
 
 
-def passages(lines: list[tuple[int, str]]) -> dict[tuple[int, int], int]:
-    """Length of each passage by (level, hash): every line, and every run of
-    lines of one level up to an empty one, however it was wrapped."""
-    found: dict[tuple[int, int], int] = {}
+def _digest(*parts: str | int) -> int:
+    return xxhash.xxh3_64_intdigest("\0".join(map(str, parts))) - (1 << 63)
+
+
+def contexts(lines: list[tuple[int, str]]) -> dict[int, list[int]]:
+    """Digests of what each level quotes: the next deeper level, and all deeper
+    ones if there are more.  Mail programs may cut off the deepest."""
+    said: dict[int, list[str]] = {}
+    for level, line in lines:
+        if words := line.lower().split():
+            said.setdefault(level, []).extend(words)
+    found: dict[int, list[int]] = {}
+    below: list[int] = []
+    for level in sorted(said, reverse=True):
+        found[level] = below
+        text = " ".join(said[level])
+        below = [_digest(text), *([_digest(text, below[-1])] if below else [])]
+    return found
+
+
+def passages(lines: list[tuple[int, str]]) -> dict[tuple[int, int], tuple[int, int]]:
+    """(length, context) of each passage by (level, hash): every line, and every
+    run of lines of one level up to an empty one, however it was wrapped.  Each
+    is there alone (context 0) and with what its level quotes (1 and 2)."""
+    found: dict[tuple[int, int], tuple[int, int]] = {}
+    quoted = contexts(lines)
     run, before = [], None
     for level, line in [*lines, (None, "")]:
         words = line.lower().split()
         if run and (level != before or not words):
             for unit in {*map(" ".join, run), " ".join(w for part in run for w in part)}:
-                found[before, xxhash.xxh3_64_intdigest(unit) - (1 << 63)] = len(unit)
+                found[before, _digest(unit)] = len(unit), 0
+                for i, context in enumerate(quoted[before]):
+                    found[before, _digest(unit, context)] = len(unit), i + 1
             run = []
         if words:
             run.append(words)
@@ -77,19 +104,23 @@ def link_quotes(messages: DataFrame) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 lines = quote_levels(text)
                 own.append("\n".join(line for level, line in lines if not level).strip())
-                parts.append([{"level": level, "hash": h, "size": size} for (level, h), size in passages(lines).items()])
+                parts.append([{"level": level, "hash": h, "size": size, "context": context}
+                              for (level, h), (size, context) in passages(lines).items()])
             yield pa.record_batch([batch.column("message_id"), pa.array(own, pa.string()), pa.array(
-                parts, pa.list_(pa.struct({"level": pa.int32(), "hash": pa.int64(), "size": pa.int32()})))],
+                parts, pa.list_(pa.struct({"level": pa.int32(), "hash": pa.int64(), "size": pa.int32(), "context": pa.int32()})))],
                 names=["message_id", "text", "parts"])
 
     parsed = materialize(rows.mapInArrow(
-        parse, f"message_id {kind}, text string, parts array<struct<level: int, hash: bigint, size: int>>"), "messages")
-    parts = parsed.select("message_id", F.inline("parts"))
-    writers = parts.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("writer"), F.count(F.lit(1)).alias("times"))
-    explained = (parts.where("level > 0").join(writers, "hash").where("writer < message_id")
-                 .groupBy("message_id", "level", "writer").agg(F.sum(F.col("size") / F.col("times")).alias("weight")))
+        parse, f"message_id {kind}, text string, parts array<struct<level: int, hash: bigint, size: int, context: int>>"), "messages")
+    # A message's quotes stand before its own text, which they cannot come from
+    parts = parsed.select("message_id", F.inline("parts")).withColumn("depth", -F.col("level"))
+    own = F.col("level") == 0
+    met = ordered_scan(parts, ["hash"], ["message_id", "depth"], exclusive=True,
+                       sums={"times": own.cast("long")}, lasts={"writer": F.when(own, F.col("message_id"))})
+    explained = (met.where("level > 0 and writer is not null").groupBy("message_id", "level", "context", "writer")
+                 .agg(F.sum(F.col("size") / F.col("times")).alias("weight")))
     parents = materialize(explained.groupBy("message_id").agg(
-        F.max_by("writer", F.struct(-F.col("level"), "weight", "writer")).alias("parent_id")), "parents")
+        F.max_by("writer", F.struct(-F.col("level"), "context", "weight", "writer")).alias("parent_id")), "parents")
     roots = follow_parents(parents.select(F.col("message_id").alias("node"), F.col("parent_id").alias("parent")))
     threads = (parsed.select("message_id", "text").join(parents, "message_id", "left")
                .join(roots.withColumnRenamed("node", "message_id"), "message_id", "left")

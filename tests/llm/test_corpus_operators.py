@@ -283,3 +283,12 @@ def test_conversations_from_quotes(spark):
     assert {i: r.parent_id for i, r in found.items()} == {1: None, 2: 1, 3: 2, 4: None, 5: None, 6: None, 7: 1}
     assert [(found[i].conversation_id, found[i].position) for i in (1, 2, 3, 7)] == [(1, 1), (1, 2), (1, 3), (1, 4)]
     assert found[3].text == "See you then." and found[5].text == ""
+
+
+def test_equal_messages_stay_in_their_conversations(spark):
+    # Made-up messages: two threads with the same short answer, then two copies
+    rows = [(1, "Lunch on Friday?"), (2, "The report is done."), (3, "> Lunch on Friday?\nThanks!"), (4, "> The report is done.\nThanks!"),
+            (5, "> > Lunch on Friday?\n> Thanks!\nSee you."), (6, "> > The report is done.\n> Thanks!\nGood."),
+            (7, "Hello all."), (8, "Hello all."), (9, "> Hello all.\nHi.")]
+    found = quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: None, 8: None, 9: 8}
