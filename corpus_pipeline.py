@@ -15,6 +15,7 @@ from kelpie.llm.packing import pack_documents
 from kelpie.llm.quality import judge_documents
 from kelpie.llm.queries import tokenizer_file
 from kelpie.llm.repeated_spans import remove_repeated_spans
+from kelpie.operators.scan import assign_ids
 from kelpie.session import materialize
 from kelpie.sources.tables import read_table
 
@@ -26,8 +27,22 @@ def _with_text_of(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.select(*docs.columns)
 
 
+def _with_ids(docs: DataFrame) -> DataFrame:
+    """Numbers documents without an id from the highest known one on, since
+    all stages tell documents apart by their ids."""
+    unnamed = docs.where("doc_id is null")
+    if unnamed.isEmpty():
+        return docs
+    highest = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    rows = materialize(unnamed.drop("doc_id").withColumn("_row", F.monotonically_increasing_id()), "unnamed")
+    named = assign_ids(rows, ["_row"], "doc_id", start=highest).drop("_row")
+    return docs.where("doc_id is not null").unionByName(materialize(named, "named"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the base rule and the certified cutoffs."""
+    """Documents that pass the base rule and the certified cutoffs.  Those
+    without an id get one."""
+    docs = _with_ids(docs)
     verdicts = judge_documents(docs, read_table(spark, sf_dir, "labels"))
     return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kelpie.llm import (
     bytes_bpe, components, compression, line_dedup, near_dedup, packing, quality, quotes, repeated_spans, top_products,
     toxicity)
@@ -292,3 +293,11 @@ def test_equal_messages_stay_in_their_conversations(spark):
             (7, "Hello all."), (8, "Hello all."), (9, "> Hello all.\nHi.")]
     found = quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: None, 8: None, 9: 8}
+
+
+def test_documents_without_an_id_are_judged_too(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    one, two, three = (" ".join(f"{c}{i}" for i in range(20)) for c in "abc")
+    docs = spark.createDataFrame([(5, one), (None, two), (None, three), (None, "too short")], "doc_id long, text string").withColumn("lang", F.lit("en"))
+    kept = corpus_pipeline.near_dedup(spark, corpus_pipeline.quality_rules(spark, docs, str(tmp_path)), str(tmp_path)).collect()
+    assert {r.text for r in kept} == {one, two, three} and len({r.doc_id for r in kept} - {None}) == 3
