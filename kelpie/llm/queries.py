@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kelpie.llm import (
-    bytes_bpe, compression, line_dedup, near_dedup, packing, quality, repeated_spans, top_products, toxicity)
+    bytes_bpe, compression, line_dedup, mixing, near_dedup, packing, quality, repeated_spans, token_alignment,
+    top_products, toxicity, whitening)
+from kelpie.session import materialize
 from kelpie.sources.tables import read_table
 
 
@@ -109,3 +111,32 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, by runs of two words."""
     groups = near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), size=2, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of the sources by the weights 5, 2 and 1 takes of every document."""
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in whole 64ths on their 16 leading components, whitened.
+    Entries that are not finite, or too large for a long, exclude their row."""
+    def whole(x: Column) -> Column:
+        finite = ~F.isnan(x) & (F.abs(x) < 2.0 ** 56)
+        return F.when(finite, F.floor(64 * x.cast("double")) + 1_000_000)
+
+    rows = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.transform("embedding", whole).alias("vector"))
+    return whitening.whiten(rows, components=16).withColumnRenamed("id", "vec_id")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return token_alignment.weigh_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_best", "count_sum",
+        "groups_sha256")

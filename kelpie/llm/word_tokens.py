@@ -21,7 +21,7 @@ UNIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 PLAIN = re.compile(r"[!-~\u00a1-\u00ff]+")
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """Byte-level vocabularies write each byte as one printable character:
     printable bytes as themselves, the others from U+0100 on in order."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -44,7 +44,7 @@ class WordTokenizer:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         special = {t["content"] for t in spec["added_tokens"]}
-        of = _byte_of_symbol()
+        of = byte_of_symbol()
         ranks = {bytes([0]): len(spec["model"]["vocab"])}
         for token, i in spec["model"]["vocab"].items():
             if token not in special:
