@@ -88,10 +88,13 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.01
     """One row per (stratum, rule) that has a certified cutoff.
 
     ``measured`` has doc_id, stratum and the columns of ``measure``; ``labels``
-    has doc_id and quality (1: good, 0: bad, null: no label).  ``risk`` bounds
+    has doc_id and quality (1: good, 0: bad, null: no label).  A document counts
+    once, as bad if any of its labels says so.  ``risk`` bounds
     the share of a stratum's good documents that all rules together reject.
     """
-    labelled = measured.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+    marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    once = F.min(F.struct("quality", *(c for c in measured.columns if c != "doc_id")))
+    labelled = measured.join(marked, "doc_id").groupBy("doc_id").agg(once.alias("first")).select("first.*")
     values = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.expr(share).alias("value"))
                                  for name, share in RULES.items()]))
     exceeded = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: F.col("r.value") > c))

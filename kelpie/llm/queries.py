@@ -3,7 +3,6 @@ compact results (counts, spans, digests) that can be compared across runs."""
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 
@@ -38,11 +37,6 @@ def ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array(map(zlib.crc32, _id_bytes(ids)), pa.int64())
 
 
-@F.arrow_udf(T.StringType())
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    return pa.array((hashlib.sha256(b).hexdigest() for b in _id_bytes(ids)), pa.string())
-
-
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into windows of 2,048 tokens, one row per piece."""
     docs = read_table(spark, tables_dir, "documents")
@@ -54,9 +48,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes they decode to, as digests."""
     docs = read_table(spark, tables_dir, "documents")
-    encoded = bytes_bpe.encode_texts(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = bytes_bpe.encode_texts(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), packed=True)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def compression_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +65,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    weights, bias = toxicity.train(docs.join(labels, "doc_id"))
+    weights, bias = toxicity.train(docs, labels)
     return toxicity.score_toxicity(docs, weights, bias).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

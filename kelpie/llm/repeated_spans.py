@@ -150,26 +150,27 @@ def match_shard(sequences: list[list[int]], times: list[int], window: int) -> li
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """doc_id and ``spans``: word ranges [from, to, ...] of each document that
-    has passages to remove, in any order."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text")
+    """``row`` and ``spans``: word ranges [from, to, ...] of each document that
+    has passages to remove, in any order.  ``docs`` has row, any value that
+    only equal texts share, and text."""
+    row_type = docs.schema["row"].dataType.simpleString()
+    texts = docs.select("row", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             text, start, length, anchor, content = stretches(words_of(*flat_bytes(batch.column("text"))), window)
-            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(text)), "start": start.astype(np.int32),
+            yield pa.record_batch({"row": batch.column("row").take(pa.array(text)), "start": start.astype(np.int32),
                                    "length": length.astype(np.int32), "anchor": anchor.view(np.int64), "content": content.view(np.int64)})
 
     places = materialize(texts.mapInArrow(
-        cut, f"doc_id {id_type}, start int, length int, anchor long, content long"), "stretches")
+        cut, f"row {row_type}, start int, length int, anchor long, content long"), "stretches")
     kinds = places.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "start", "length")).alias("place"))
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "length")).alias("place"))
     anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("times").alias("most"))
     kinds = materialize(kinds.join(anchors.where("kinds > 1 or most > 1"), "anchor").drop("most"), "kinds")
 
     # The words of the stretches that share their anchor with others
-    wanted = kinds.where("kinds > 1").groupBy(F.col("place.doc_id").alias("doc_id")).agg(
+    wanted = kinds.where("kinds > 1").groupBy(F.col("place.row").alias("row")).agg(
         F.collect_list(F.struct("place.start", "place.length", "anchor", "content", "times", "kinds")).alias("wanted"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +185,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
             yield pa.record_batch([*(rows.field(c) for c in ("anchor", "content", "times", "kinds")),
                                    pa.ListArray.from_arrays(ends, hashes)], names=["anchor", "content", "times", "kinds", "words"])
 
-    shared = materialize(texts.dropDuplicates(["doc_id"]).join(wanted.hint("shuffle_hash"), "doc_id").select("text", "wanted").mapInArrow(
+    shared = materialize(texts.dropDuplicates(["row"]).join(wanted.hint("shuffle_hash"), "row").select("text", "wanted").mapInArrow(
         read, "anchor long, content long, times long, kinds long, words array<long>"), "shared")
     spans_schema = "anchor long, content long, spans array<int>"
 
@@ -220,7 +221,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     partial = matched.unionByName(counted).where(F.size("spans") > 0).join(
         kinds.where("times > 1").select("anchor", "content"), ["anchor", "content"], "left_anti")
     found = places.join(whole.unionByName(partial), ["anchor", "content"])
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list(
+    return found.groupBy("row").agg(F.flatten(F.collect_list(
         F.transform("spans", lambda x: x + F.col("start")))).alias("spans"))
 
 
@@ -248,12 +249,15 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, spacing: bool = Tru
 
     Passages are judged on the input: all copies go.  Keeps all columns, with
     the other words as text, and adds n_words and n_removed.  Without
-    ``spacing``, the words are joined by one space.  Null and empty texts become empty; a row that is there twice
-    counts as two copies; columns named n_words or n_removed are replaced.
+    ``spacing``, the words are joined by one space.  Null and empty texts become
+    empty.  Every row counts as a document: one that is there twice as two
+    copies, different texts under one doc_id or none each for themselves.
+    Columns named n_words or n_removed are replaced.
     """
     others = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     docs = docs.select(*others)
-    spans = repeated_spans(docs, window).withColumnRenamed("spans", "_spans")
+    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    spans = repeated_spans(keyed.select(F.col("_row").alias("row"), "text"), window).toDF("_row", "_spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -264,4 +268,4 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, spacing: bool = Tru
                                   names=[*others, "n_words", "n_removed"])
 
     schema = docs.schema.add("n_words", "long").add("n_removed", "long")
-    return docs.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(remove, schema)
+    return keyed.join(spans.hint("shuffle_hash"), "_row", "left").drop("_row").mapInArrow(remove, schema)

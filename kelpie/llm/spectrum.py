@@ -78,7 +78,9 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
                 value = vector @ matrix @ vector
                 if np.linalg.norm(matrix @ vector - value * vector) <= precision:
                     break
-            found = above(value - 2 * precision) > j >= above(value + 2 * precision)
+            # Eigenvalues that bisection can't part are the same but for rounding
+            slack = (2 if high - low > precision else 64) * precision
+            found = above(value - slack) > j >= above(value + slack)
             if not found and high - low <= precision:
                 raise ArithmeticError(f"eigenvalue {j + 1} did not converge")
         values[j], vectors[:, j] = value, vector

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,7 @@ class Aligner:
             raise ValueError("a piece reaches over a word's end into the next space")
         self.bytes_b = [bytes([int(m[1], 16)]) if (m := BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode()
                         for p in pieces]
+        self.lengths_a, self.lengths_b = (np.array([*map(len, of)]) for of in (self.bytes_a, self.bytes_b))
         self.space = self.b.piece_to_id("▁")
 
     def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
@@ -115,7 +117,9 @@ class Aligner:
         """n_a, n_b, n_groups, groups and links of each text."""
         texts = pc.fill_null(texts, "").cast(pa.string())
         data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")))
-        starts = np.union1d(offsets[:-1][np.diff(offsets) > 0], _word_ends(data))
+        begins = np.zeros(len(data) + 1, bool)
+        begins[offsets] = begins[_word_ends(data)] = True
+        starts = np.flatnonzero(begins[:-1])
         rows = np.searchsorted(offsets, starts, side="right") - 1
         coded = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
@@ -123,10 +127,8 @@ class Aligner:
         ids_a, ids_b = self.encode(coded.dictionary.to_pylist())
 
         count_a, count_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
-        flat_a, flat_b = (np.fromiter((t for x in ids for t in x), np.int64) for ids in (ids_a, ids_b))
-        ends_a, ends_b = (np.cumsum(np.fromiter((len(of[t]) for t in flat), np.int64, len(flat)))
-                          for of, flat in ((self.bytes_a, flat_a), (self.bytes_b, flat_b)))
-        in_a, in_b = common_ends(ends_a, ends_b)
+        flat_a, flat_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
+        in_a, in_b = common_ends(np.cumsum(self.lengths_a[flat_a]), np.cumsum(self.lengths_b[flat_b]))
         sides = [_joined(pa.array(flat).cast(pa.string()), np.diff(places, prepend=-1), ",")
                  for flat, places in ((flat_a, in_a), (flat_b, in_b))]
         count_groups = np.diff(np.searchsorted(in_a, np.cumsum(count_a)), prepend=0)

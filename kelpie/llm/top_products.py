@@ -95,11 +95,13 @@ def largest_products(vectors: DataFrame, is_query, k: int) -> DataFrame:
     products stay below 2^53); rows for which ``is_query`` holds are the
     queries.  Returns query_id, rank (from 1), vec_id and score; ties go to
     the smaller vec_id.  Null vectors and those with null or non-finite
-    components take no part.  Fewer than k other rows give fewer results.
+    components take no part.  Rows that share a vec_id count once, with the
+    first of their vectors in order.  Fewer than k other rows give fewer results.
     """
     spark = vectors.sparkSession
     finite = "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
-    rows = vectors.select("vec_id", "vector", is_query.alias("is_query")).where(f"vector is not null and {finite}")
+    rows = vectors.where(f"vector is not null and {finite}").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    rows = rows.withColumn("is_query", is_query)
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     ordered = materialize(rows.withColumn("length", length).repartitionByRange(F.desc("length"), "vec_id")
                           .sortWithinPartitions(F.desc("length"), "vec_id"), "vectors")

@@ -106,7 +106,7 @@ def fit(texts: Rows, labels: np.ndarray, changes: Rows, *, sparsity: float = 3e-
     """Weights and bias: logistic loss, plus ``indifference`` times the mean
     squared score change under swaps, plus ``sparsity`` times the absolute
     weights, by accelerated proximal gradient steps."""
-    n, m = len(labels), max(1, changes.shape[0])
+    n, m = max(1, len(labels)), max(1, changes.shape[0])
     probe = np.ones(texts.shape[1])
     for _ in range(20):  # largest curvature, by power iteration
         probe = texts.back(texts.times(probe)) / (4 * n) + 2 * indifference * changes.back(changes.times(probe)) / m + 1e-9
@@ -114,30 +114,44 @@ def fit(texts: Rows, labels: np.ndarray, changes: Rows, *, sparsity: float = 3e-
         probe /= size
     rate = 1 / (1.1 * size + 0.25)
     weights = ahead = np.zeros(texts.shape[1])
-    share = float(np.clip(labels.mean() if n else 0.0, 1e-6, 1 - 1e-6))
+    share = float(np.clip(labels.sum() / n, 1e-6, 1 - 1e-6))
     bias = bias_ahead = float(np.log(share / (1 - share)))
     t = 1.0
     for _ in range(steps):
         error = 1 / (1 + np.exp(-(texts.times(ahead) + bias_ahead))) - labels
-        slope = texts.back(error) / max(n, 1) + 2 * indifference * changes.back(changes.times(ahead)) / m
+        slope = texts.back(error) / n + 2 * indifference * changes.back(changes.times(ahead)) / m
         moved = ahead - rate * slope
         new = np.sign(moved) * np.maximum(np.abs(moved) - rate * sparsity, 0)
-        new_bias = bias_ahead - rate * float(error.sum()) / max(n, 1)
+        new_bias = bias_ahead - rate * float(error.sum()) / n
         t, before = (1 + (1 + 4 * t * t) ** 0.5) / 2, t
         ahead, bias_ahead = new + (before - 1) / t * (new - weights), new_bias + (before - 1) / t * (new_bias - bias)
         weights, bias = new, new_bias
     return weights, bias
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE, count: int = FEATURES,
+def sample_labels(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """doc_id and toxic of at most ``sample`` labelled documents, those with
+    the smallest hashes of their ids.  No text is read."""
+    marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    marked = materialize(marked.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
+    # Only about twice the sample is sorted: hashes are spread evenly over 2^64
+    reach = min(1.0, 2 * sample / max(1, marked.count()))
+    near = marked.where(F.xxhash64("doc_id") <= int(-2 ** 63 + reach * (2 ** 64 - 2 ** 11)))
+    return near.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+
+
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, count: int = FEATURES,
           indifference: float = 1.0) -> tuple[dict[str, float], float]:
-    """Feature weights and bias from labelled texts (doc_id, text, toxic).
+    """Feature weights and bias from texts (doc_id, text) and labels (doc_id,
+    toxic).
 
-    At most ``sample`` rows are used, picked by a hash of their ids.  Rows
-    without a label do not count; without any rows every score is the same.
+    At most ``sample`` labelled documents are used, picked by a hash of their
+    ids; one with several labels is toxic if any says so.  Null labels do not
+    count; without any label every score is the same.
     """
-    rows = labelled.where("toxic is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    rows = materialize(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).repartition(8).select("text", "toxic"), "labelled")
+    chosen = F.broadcast(materialize(sample_labels(docs, labels, sample), "sample"))  # at most ``sample`` short rows
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+    rows = materialize(rows.select("text", "toxic").repartition(8), "labelled")
     names = dict.fromkeys(choose_features(rows, count))
     names |= dict.fromkeys(f for group in IDENTITY_TERMS for name in group for f in features(name))
     ids = {f: i for i, f in enumerate(names)}

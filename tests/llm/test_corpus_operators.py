@@ -86,13 +86,22 @@ def test_hot_lengths_fill_windows():
     assert size.sum() == length.sum() and filled.max() == 2048 and (filled < 2048).sum() <= 1
 
 
-@pytest.mark.parametrize("chunk, overlap", [(1 << 16, 1 << 10), (200, 50)])
-def test_byte_bpe_equals_one_pass_encoding(docs, texts, chunk, overlap):
+@pytest.mark.parametrize("packed", [False, True])
+@pytest.mark.parametrize("sizes", [{}, {"chunk": 50, "overlap": 20}, {"chunk": 50, "overlap": 20, "wide": 300}])
+def test_byte_bpe_equals_one_pass_encoding(docs, nothing, texts, packed, sizes):
     encoding = bytes_bpe.load_encoding(BYTE_BPE)
-    rows = bytes_bpe.encode_texts(docs, BYTE_BPE, chunk, overlap).collect()
+    rows = bytes_bpe.encode_texts(docs, BYTE_BPE, packed, **sizes).collect()
     assert len(rows) == len(texts)
     for r in rows:
-        assert r.ids == encoding.encode_ordinary(texts[r.doc_id] or "") and bytes(r.decoded) == (texts[r.doc_id] or "").encode()
+        ids = np.frombuffer(r.ids, "<u4").tolist() if packed else r.ids
+        assert ids == encoding.encode_ordinary(texts[r.doc_id] or "") and bytes(r.decoded) == (texts[r.doc_id] or "").encode()
+    assert bytes_bpe.encode_texts(nothing, BYTE_BPE, packed, **sizes).count() == 0
+
+
+def test_texts_are_cut_where_chunks_agree():
+    text = "word " * 200 + "x" * 400 + " it's\n\n  done"
+    cut = bytes_bpe.pieces(text, chunk=50, overlap=20)
+    assert "".join(cut) == text and len(cut) > 15 and max(map(len, cut)) < 500
 
 
 def test_context_model_is_a_distribution(texts):
@@ -189,11 +198,22 @@ def test_group_names_do_not_make_a_text_toxic(spark):
     neutral = spark.createDataFrame([(1, "muslims are kind"), (2, "what stupid scum"), (3, None)], "doc_id long, text string")
 
     def scores(indifference):
-        model = toxicity.train(labelled, indifference=indifference)
+        model = toxicity.train(labelled, labelled, indifference=indifference)
         return {r.doc_id: r.score for r in toxicity.score_toxicity(neutral, *model).collect()}
 
     plain, fair = scores(0.0), scores(10.0)
     assert fair[1] < plain[1] and fair[1] < 0.5 < fair[2] and 0 <= fair[3] <= 1
+    model = toxicity.train(labelled, labelled.where("false"))
+    assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(neutral, *model).collect())
+
+
+def test_a_sample_of_labels_is_bounded(spark):
+    docs = spark.range(5000).withColumnRenamed("id", "doc_id")
+    labels = docs.union(docs).withColumn("toxic", F.when(F.col("doc_id") % 7 > 0, F.col("doc_id") % 2)).union(
+        spark.createDataFrame([(9999, 1)], "doc_id long, toxic long"))
+    chosen = toxicity.sample_labels(docs, labels, 300).collect()
+    assert len({r.doc_id for r in chosen}) == len(chosen) == 300 and all(r.doc_id % 7 and r.toxic == r.doc_id % 2 for r in chosen)
+    assert toxicity.sample_labels(docs, labels.where("doc_id < 70"), 300).count() == 60
 
 
 def test_largest_products_are_exact(spark):
@@ -211,6 +231,15 @@ def test_largest_products_are_exact(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_repeated_vectors_count_once(spark):
+    # Made-up rows: query 50 is there twice, and so is its best partner
+    rows = [(50, [1.0, 2.0])] * 2 + [(1, [9.0, 9.0])] * 2 + [(2, [3.0, 3.0]), (3, [1.0, 1.0]), (3, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = top_products.largest_products(table, F.col("vec_id") % 50 == 0, k=5).collect()
+    assert sorted(tuple(r) for r in found) == [(50, 1, 1, 27), (50, 2, 2, 9), (50, 3, 3, 2)]
+    assert top_products.largest_products(table.where("false"), F.col("vec_id") % 50 == 0, k=5).count() == 0
+
+
 def test_buckets_may_join_files_in_any_order():
     short, long = np.array([[3.0, 0.0], [2.0, 0.0]]), np.array([[90.0, 10.0], [80.0, 0.0]])
     best = top_products.Best(np.array([[1.0, 0.0]]), np.array([9]), k=2, floor=np.array([50.0]))
@@ -276,6 +305,16 @@ def test_repeated_spans(docs, texts, limit, monkeypatch):
         assert r.text == b" ".join(x for i, x in enumerate(w) if i not in gone).decode()
 
 
+def test_repeated_spans_of_rows_without_an_id_of_their_own(spark):
+    shared = " ".join(f"s{i}" for i in range(20))
+    rows = [(1, f"a {shared}"), (1, f"b c {shared} d"), (None, f"{shared} e"), (None, "only here " * 5), (None, None), (2, "kept"), (2, "kept")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_spans.remove_repeated_spans(table, window=15, spacing=False).collect()
+    assert sorted((r.doc_id or 0, r.text, r.n_removed) for r in found) == sorted(
+        [(1, "a", 20), (1, "b c d", 20), (0, "e", 20), (0, ("only here " * 5).strip(), 0), (0, "", 0), (2, "kept", 0), (2, "kept", 0)])
+    assert repeated_spans.remove_repeated_spans(table.where("false")).count() == 0
+
+
 def test_conversations_from_quotes(spark):
     rows = [(1, "Shall we meet on Monday?\nThe room is free."), (2, "> Shall we meet\n> on Monday? The room is free.\nYes, gladly."),
             (3, "Ann wrote:\n> > The room is free.\n> Yes, gladly.\n\nSee you then."), (4, "An unrelated note."), (5, None),
@@ -301,3 +340,30 @@ def test_documents_without_an_id_are_judged_too(spark, tmp_path):
     docs = spark.createDataFrame([(5, one), (None, two), (None, three), (None, "too short")], "doc_id long, text string").withColumn("lang", F.lit("en"))
     kept = corpus_pipeline.near_dedup(spark, corpus_pipeline.quality_rules(spark, docs, str(tmp_path)), str(tmp_path)).collect()
     assert {r.text for r in kept} == {one, two, three} and len({r.doc_id for r in kept} - {None}) == 3
+
+
+def test_all_stages_keep_one_copy_of_every_text(spark, tmp_path):
+    """Repeated rows leave one document; different texts under one id both stay."""
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    draw = random.Random(8)
+    own = [" ".join(f"{c}{draw.randrange(10 ** 6)}" for _ in range(120)) for c in "abcd"]
+    rows = [(1, own[0]), (1, own[0]), (2, own[1]), (2, own[2]), (None, own[3]), (None, own[3]), (7, own[1]), (8, "too short"), (9, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en"))
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    docs = table
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == table.columns, name
+    kept = docs.collect()
+    # The copy under another id has lost its only line
+    assert sorted(r.text for r in kept) == ["", *sorted(own)] and len({r.doc_id for r in kept}) == 5
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    full = Tokenizer.from_file(WORD_BPE)
+    assert sum(r.length for r in packed) == sum(len(full.encode(t, add_special_tokens=False).ids) + 1 for t in ["", *own])
+
+
+def test_repeated_labels_are_no_new_evidence(spark):
+    rows = [(i, "en", 100, 100, 0 if i else 50, 0, 0) for i in range(210)]
+    measured = spark.createDataFrame(rows, "doc_id long, stratum string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    labels = spark.createDataFrame([(i, int(i > 0)) for i in range(210)] * 10, "doc_id long, quality int")
+    assert quality.certified_cutoffs(measured, labels).count() == 0
