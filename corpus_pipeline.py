@@ -15,7 +15,7 @@ from kelpie.llm.packing import pack_documents
 from kelpie.llm.quality import judge_documents
 from kelpie.llm.queries import tokenizer_file
 from kelpie.llm.repeated_spans import remove_repeated_spans
-from kelpie.operators.scan import assign_ids
+from kelpie.operators.scan import assign_ids, ordered_scan
 from kelpie.session import materialize
 from kelpie.sources.tables import read_table
 
@@ -27,22 +27,34 @@ def _with_text_of(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.select(*docs.columns)
 
 
-def _with_ids(docs: DataFrame) -> DataFrame:
-    """Numbers documents without an id from the highest known one on, since
-    all stages tell documents apart by their ids."""
-    unnamed = docs.where("doc_id is null")
-    if unnamed.isEmpty():
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """Gives every different row a doc_id of its own, since all stages tell
+    documents apart by it.
+
+    Of rows that are equal in all columns one stays.  Where different rows
+    share an id one keeps it; the others, and rows without an id, are numbered
+    from the highest known id on.  Only such rows are moved.
+    """
+    shared = materialize(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(
+        F.struct("doc_id").alias("_shared")), "shared-ids")
+    if shared.isEmpty():
         return docs
+    keyed = docs.withColumn("_shared", F.struct("doc_id"))  # unlike an id, never null
+    rows = keyed.join(shared, "_shared", "left_semi").drop("_shared").distinct()
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "shared-rows")
+    places = ordered_scan(rows.select("doc_id", "_row"), ["doc_id"], ["_row"], number="_place")
+    others = places.where("doc_id is null or _place > 1").select("_row")
     highest = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
-    rows = materialize(unnamed.drop("doc_id").withColumn("_row", F.monotonically_increasing_id()), "unnamed")
-    named = assign_ids(rows, ["_row"], "doc_id", start=highest).drop("_row")
-    return docs.where("doc_id is not null").unionByName(materialize(named, "named"))
+    named = assign_ids(materialize(others, "unnamed"), ["_row"], "_id", start=highest)
+    renamed = rows.join(named, "_row", "left").withColumn("doc_id", F.coalesce("_id", "doc_id"))
+    return keyed.join(shared, "_shared", "left_anti").select(*docs.columns).unionByName(
+        materialize(renamed.select(*docs.columns), "named"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the base rule and the certified cutoffs.  Those
-    without an id get one."""
-    docs = _with_ids(docs)
+    """Documents that pass the base rule and the certified cutoffs.  A row that
+    is there twice counts once; documents without an id of their own get one."""
+    docs = _with_own_ids(docs)
     verdicts = judge_documents(docs, read_table(spark, sf_dir, "labels"))
     return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
 
