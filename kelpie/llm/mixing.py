@@ -23,7 +23,7 @@ from kelpie.llm.text import SPACE, flat_bytes, text_slices
 from kelpie.operators.scan import assign_ids
 from kelpie.session import materialize
 
-BLOCK = 20_000
+BLOCK = 5_000
 POOL = 256
 
 

@@ -10,6 +10,7 @@ space, so texts are cut there and each distinct piece is aligned once a batch.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -102,7 +103,8 @@ class Aligner:
     def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of pieces that begin with a space; no ids at all where the
         tokens don't stand for the piece's bytes."""
-        ids_a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
+        ids_a = [e.ids for k in range(0, len(pieces), 4096)
+                 for e in self.a.encode_batch_fast(pieces[k:k + 4096], add_special_tokens=False)]
         ids_b = self.b.encode([p[1:] for p in pieces], num_threads=1)
         for i, piece in enumerate(pieces):
             if piece == " ":
@@ -166,8 +168,9 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     whose tokens don't stand for all of their bytes.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores
         aligner = Aligner(path_a, path_b)
-        for batch in text_slices(batches, limit=1 << 22):
+        for batch in text_slices(batches, limit=1 << 20):
             yield pa.record_batch({"doc_id": batch.column("doc_id"), **aligner.align(batch.column("text"))})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
