@@ -125,3 +125,32 @@ def pair_turns(moves: Column) -> Column:
                            F.get(moves, t * 2 - 2).alias("white_move"),
                            F.get(moves, t * 2 - 1).alias("black_move")))
     ).otherwise(F.array().cast("array<struct<turn:int,white_move:string,black_move:string>>"))
+
+
+def clocks_of_moves(pgn: Column | str) -> Column:
+    """For each main-line move of a record, the seconds its player has left.
+
+    That is the first comment ``{[%clk H:MM:SS]}`` after the move and before the
+    next one, null without one; clocks in variations don't count.  Comments
+    become marks, a clock with its time, which stay when variations go.
+    """
+    mark = "\x01"
+    comment = r"\{(?:\[%clk (\d+:\d\d:\d\d(?:\.\d+)?)\]|[^}]*)\}"
+    text = F.regexp_replace(strip_tag_pairs(pgn), comment, f" {mark}$1 ")
+    tokens = movetext_tokens(strip_comments_and_variations(text))
+    tokens = F.filter(tokens, lambda t: (t != mark) & ~t.rlike(r"^[0-9]+\.+$"))
+
+    def seconds(clock: Column) -> Column:
+        parts = F.split(F.substring(clock, 2, 20), ":")
+        return F.when(clock.startswith(mark), F.get(parts, 0).cast("double") * 3600
+                      + F.get(parts, 1).cast("double") * 60 + F.get(parts, 2).cast("double"))
+
+    def moves(all_tokens: Column) -> Column:
+        placed = F.transform(all_tokens, lambda t, i: F.struct(t.alias("move"), F.get(all_tokens, i + 1).alias("next")))
+        return F.filter(placed, lambda p: ~p["move"].startswith(mark))
+
+    # A one-element array holds the tokens, so that they are made once.
+    found = F.get(F.transform(F.array(tokens), moves), 0)
+    ends = F.get(found, F.size(found) - 1)["move"].isin(*RESULT_TOKENS)
+    found = F.when(ends, F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0)))).otherwise(found)
+    return F.transform(found, lambda p: seconds(p["next"]))

@@ -6,15 +6,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kelpie.operators.networks import Nesterov, Network, fit_full_batch
 from kelpie.operators.prep import present
+from kelpie.session import materialize
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
@@ -172,13 +175,67 @@ def least_squares_descent(df: DataFrame, features: Sequence[str], label: str, ra
     return w, steps, exact
 
 
-def elite_refit(candidates: DataFrame, group: str, score: str, value: str, k: int = 10,
-                converged_at: float = 0.01) -> DataFrame:
-    """One cross-entropy-method step per group: mean and population variance
-    of the ``k`` best-scored candidate values; converged when the variance
-    is at most ``converged_at``.  Top-k per group is a bounded window."""
-    w = Window.partitionBy(group).orderBy(F.col(score).desc(), F.col(value).asc())
-    elite = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    out = elite.groupBy(group).agg(F.count(F.lit(1)).alias("elite"), F.avg(value).alias("mean"),
-                                   F.var_pop(value).alias("variance"))
-    return out.withColumn("converged", F.col("variance") <= converged_at)
+def elite_refit(candidates: DataFrame, group: str, key: str, score: str, value: str, k: int = 10, draws: int = 100,
+                converged_at: float = 0.01, max_steps: int = 20, seed: int = 42) -> DataFrame:
+    """Cross-entropy method on logged trials: narrows a normal distribution per
+    ``group`` around the values that score best.
+
+    Each step draws about ``draws`` trials as if they came from the current
+    distribution: a trial's odds are its density there over its density among
+    all logged ones.  Mean and population variance of the ``k`` best drawn give
+    the next distribution.  A group is done when that variance is at most
+    ``converged_at``, after ``max_steps`` steps, or when none is drawn any more.
+    ``key`` tells trials apart; those without a score or value don't count.
+    Returns group, steps, elite (how many were used), mean, variance and converged.
+    """
+    trials = materialize(candidates.select(group, key, score, value).dropna(), "trials")
+    logged = trials.groupBy(group).agg(F.avg(value).alias("_m0"), F.greatest(F.var_pop(value), F.lit(1e-12)).alias("_v0"))
+    state = materialize(logged.select("*", F.col("_m0").alias("_m"), F.col("_v0").alias("_v")), "state")
+    results = []
+    for step in range(1, max_steps + 1):
+        now, then = ((F.col(value) - F.col(m)) ** 2 / (2 * F.col(v)) for m, v in (("_m", "_v"), ("_m0", "_v0")))
+        odds = F.exp(F.least(then - now, F.lit(500.0)))
+        weighed = trials.join(state, group).withColumn("_w", odds)
+        totals = weighed.groupBy(group).agg(F.sum("_w").alias("_total"))
+        chance = F.pmod(F.xxhash64(group, key, F.lit(seed + step)), F.lit(1 << 40)) / (1 << 40)
+        drawn = weighed.join(totals, group).where(chance < draws * F.col("_w") / F.col("_total"))
+        best = Window.partitionBy(group).orderBy(F.desc(score), value, key)
+        elite = drawn.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
+        found = materialize(elite.groupBy(group).agg(
+            F.lit(step).alias("steps"), F.count("*").alias("elite"), F.avg(value).alias("mean"),
+            F.var_pop(value).alias("variance")).withColumn("converged", F.col("variance") <= converged_at), "elite")
+        results.append(found)
+        moved = found.where("not converged").select(group, "mean", "variance")
+        state = materialize(state.join(moved, group).select(
+            group, "_m0", "_v0", F.col("mean").alias("_m"), F.col("variance").alias("_v")), "state")
+        if state.isEmpty():
+            break
+    every = reduce(DataFrame.unionByName, results)
+    names = ["steps", "elite", "mean", "variance", "converged"]
+    return every.groupBy(group).agg(F.max(F.struct(*names)).alias("last")).select(group, "last.*")
+
+
+def fit_wave(df: DataFrame, is_train: Column, steps: int = 100, seed: int = 42) -> tuple[tuple[float, float], list[float]]:
+    """Fits y = a sin x + b cos x, with a^2 + b^2 at most 1, to the train rows
+    of ``df`` (x, y) by full-batch momentum steps.
+
+    Returns (a, b) and the mean squared error over all rows after each step,
+    which is measured for all steps in one pass.  Rows without a finite x and
+    y don't count.
+    """
+    finite = ~F.isnan("x") & ~F.isnan("y") & (F.abs("x") < math.inf) & (F.abs("y") < math.inf)
+    rows = df.where(finite).select(F.sin("x").alias("sine"), F.cos("x").alias("cosine"), "y", is_train.alias("train"))
+    rows = rows.persist()
+    path = []
+
+    def constrain(net: Network) -> None:
+        wave = net.weights[0].ravel()
+        wave = wave / max(1.0, float(np.linalg.norm(wave)))
+        net.weights, net.biases = [wave.reshape(2, 1)], [np.zeros(1)]
+        path.append(wave.tolist())
+
+    fit_full_batch(rows.where("train"), ["sine", "cosine"], "y", [2, 1], "linear", "mse", 0.1, steps, seed,
+                   optimizer=Nesterov, after_step=constrain)
+    errors = rows.agg(*[F.avg((a * F.col("sine") + b * F.col("cosine") - F.col("y")) ** 2) for a, b in path]).first()
+    rows.unpersist()
+    return tuple(path[-1]), list(errors)

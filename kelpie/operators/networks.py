@@ -2,25 +2,24 @@
 
 Rows never leave the executors.  Each training job runs ``mapInArrow`` over
 the cached feature table: a task turns its Arrow batches into NumPy arrays,
-computes losses and gradients (or runs local mini-batch steps) and returns a
-handful of numbers; Spark brings only those, and the weights, to the driver.
+computes losses and gradients and returns a handful of numbers; Spark brings
+only those, and the weights, to the driver.
 
 * Full-batch training sums per-partition gradients each step, which equals
   a single-machine full-batch step exactly.
-* Mini-batch training runs the mini-batch steps inside each task on its own
-  rows and averages the weights after every epoch (local SGD).  Tables of
-  every size train this way; larger ones on more partitions.
+* Mini-batch training takes its steps in order over the shuffled table, in
+  tasks of bounded size that hand on the weights.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,11 +116,12 @@ class Network:
 
 
 class Adam:
-    """Adaptive-moment steps (default betas 0.9 and 0.999)."""
+    """Adaptive-moment steps (default betas 0.9 and 0.999).  Each step also
+    shrinks the parameters by the share ``lr * decay``."""
 
     def __init__(self, params: list[np.ndarray], lr: float, b1: float = 0.9, b2: float = 0.999,
-                 eps: float = 1e-8):
-        self.lr, self.b1, self.b2, self.eps = lr, b1, b2, eps
+                 eps: float = 1e-8, decay: float = 0.0):
+        self.lr, self.b1, self.b2, self.eps, self.decay = lr, b1, b2, eps, decay
         self.m = [np.zeros_like(p) for p in params]
         self.v = [np.zeros_like(p) for p in params]
         self.t = 0
@@ -134,10 +134,22 @@ class Adam:
             self.v[i] = self.b2 * self.v[i] + (1 - self.b2) * g * g
             mh = self.m[i] / (1 - self.b1 ** self.t)
             vh = self.v[i] / (1 - self.b2 ** self.t)
-            out.append(p - self.lr * mh / (np.sqrt(vh) + self.eps))
+            out.append(p * (1 - self.lr * self.decay) - self.lr * mh / (np.sqrt(vh) + self.eps))
         return out
 
 
+class Nesterov:
+    """Steps with momentum whose gradients are taken where the momentum leads."""
+
+    def __init__(self, params: list[np.ndarray], lr: float, momentum: float = 0.9):
+        self.lr, self.momentum = lr, momentum
+        self.speed = [np.zeros_like(p) for p in params]
+
+    def step(self, params: list[np.ndarray], grads: list[np.ndarray]) -> list[np.ndarray]:
+        self.speed = [self.momentum * v - self.lr * g for v, g in zip(self.speed, grads)]
+        return [p + self.momentum * v - self.lr * g for p, v, g in zip(params, self.speed, grads)]
+
+
 def _batch_arrays(batch: pa.RecordBatch, features: Sequence[str], label: str):
     x = np.column_stack([np.nan_to_num(batch.column(f).to_numpy(zero_copy_only=False).astype(np.float64))
                          for f in features]) if features else np.zeros((batch.num_rows, 0))
@@ -197,83 +209,87 @@ def gradient_sums(df: DataFrame, net: Network, features: Sequence[str], label: s
 
 
 def fit_full_batch(df: DataFrame, features: Sequence[str], label: str, sizes: Sequence[int], head: str,
-                   loss: str, lr: float, epochs: int, seed: int) -> tuple[Network, list[float]]:
-    """Full-batch Adam; returns the network and the loss after each epoch.
+                   loss: str, lr: float, epochs: int, seed: int, optimizer: type = Adam,
+                   after_step: Callable[[Network], None] | None = None) -> tuple[Network, list[float]]:
+    """Full-batch training; returns the network and the loss after each epoch.
 
     Each epoch is one Spark job summing per-partition gradients; the loss
-    reported for epoch ``e`` is measured at the weights after its step.
+    reported for epoch ``e`` is measured at the weights after its step, which
+    ``after_step`` may read or constrain.
     """
     cached = df.select(*features, label).persist()
     net = Network.init(sizes, head, seed)
-    opt = Adam(net.params(), lr)
+    opt = optimizer(net.params(), lr)
     history = []
     _, grads, n = gradient_sums(cached, net, features, label, loss)
     for _ in range(epochs):
         net.set_params(opt.step(net.params(), [g / n for g in grads]))
+        if after_step:
+            after_step(net)
         total, grads, n = gradient_sums(cached, net, features, label, loss)
         history.append(total / n)
     cached.unpersist()
     return net, history
 
 
-def fit_mini_batch(df: DataFrame, features: Sequence[str], label: str, sizes: Sequence[int], head: str,
-                   loss: str, lr: float, epochs: int, batch_size: int, seed: int, dropout: float = 0.0,
-                   least_tasks: int = 4, rows_per_task: int = 65536, on_epoch=None) -> Network:
-    """Mini-batch Adam with per-epoch weight averaging across tasks, of which
-    there are ``least_tasks`` or more and none has over ``rows_per_task`` rows.
-
-    ``on_epoch(epoch, network, mean_train_batch_loss)`` runs after each
-    epoch (e.g. to score a dev split).
+def shuffled_place(key: str, count: int, epoch: int, seed: int) -> Column:
+    """Place of each row in the order of an epoch.  Row numbers step through the
+    table by a stride of the epoch's own that meets every row once; as they
+    were given at random, so are the batches."""
+    draw = np.random.default_rng([seed, epoch])
+    stride = next(s for s in map(int, draw.integers(1, max(count, 2), 1000)) if math.gcd(s, count) == 1)
+    return F.pmod(F.col(key).cast("decimal(38, 0)") * stride + int(draw.integers(count)), F.lit(count)).cast("long")
+
+
+def fit_mini_batch(df: DataFrame, key: str, features: Sequence[str], label: str, sizes: Sequence[int], head: str,
+                   loss: str, lr: float, epochs: int, batch_size: int, seed: int, dropout: float = 0.0, decay: float = 0.0,
+                   task_rows: int = 1 << 16) -> list[tuple[Network, float]]:
+    """Mini-batch Adam: one step for each batch of the whole table, which is
+    shuffled anew every epoch.  Returns the network and the mean batch loss
+    after each epoch.
+
+    ``key`` numbers the rows 0, 1, ... without gaps, in random order.  It alone
+    decides which rows form a batch, so the result does not depend on how the
+    table is stored.  Each step needs the one before it: tasks of at most
+    ``task_rows`` rows (a whole number of batches) train one after the other and
+    hand on weights and moments.  A larger table takes longer, but no more
+    memory, and a lost task repeats only its own steps.
     """
-    rows = df.count()
-    tasks = max(least_tasks, math.ceil(rows / rows_per_task))
-    cached = df.select(*features, label).repartition(tasks).persist()
+    cached = df.select(key, *features, label).persist()
+    count, feats = cached.count(), list(features)
     net = Network.init(sizes, head, seed)
-    state = Adam(net.params(), lr)
-    feats, lab = list(features), label
+    steps, like, history = Adam(net.params(), lr, decay=decay), net.params(), []
+    span = max(1, task_rows // batch_size) * batch_size
+
+    def job(start: int, epoch: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = [(b.column("_place").to_numpy(), *_batch_arrays(b, feats, label)) for b in batches if b.num_rows]
+            places, x, y = (np.concatenate(parts) for parts in zip(*own))
+            order, draw, losses = np.argsort(places), np.random.default_rng([seed, epoch, start]), []
+            for at in range(0, len(order), batch_size):
+                batch = order[at:at + batch_size]
+                total, gradients = net.loss_and_grads(x[batch], y[batch], loss, dropout, draw)
+                net.set_params(steps.step(net.params(), gradients))
+                losses.append(total)
+            yield pa.record_batch({"losses": [losses], **{name: [_flatten(part)] for name, part in (
+                ("weights", net.params()), ("m", steps.m), ("v", steps.v))}})
+        return run
+
     for epoch in range(1, epochs + 1):
-        params, opt_m, opt_v, opt_t = net.params(), state.m, state.v, state.t
-
-        def run(batches, epoch=epoch, params=params, opt_m=opt_m, opt_v=opt_v, opt_t=opt_t):
-            xs, ys = [], []
-            for b in batches:
-                if b.num_rows:
-                    x, y = _batch_arrays(b, feats, lab)
-                    xs.append(x)
-                    ys.append(y)
-            if not xs:
-                return
-            x, y = np.vstack(xs), np.concatenate(ys)
-            # Same seed for a given epoch and data: a retried task repeats itself.
-            rng = np.random.default_rng([seed, epoch, x.shape[0]])
-            order = rng.permutation(x.shape[0])
-            local = Network(list(sizes), head)
-            local.set_params([p.copy() for p in params])
-            opt = Adam(local.params(), lr)
-            opt.m, opt.v, opt.t = [m.copy() for m in opt_m], [v.copy() for v in opt_v], opt_t
-            losses = []
-            for s in range(0, x.shape[0], batch_size):
-                idx = order[s:s + batch_size]
-                l, g = local.loss_and_grads(x[idx], y[idx], loss, dropout=dropout, rng=rng)
-                local.set_params(opt.step(local.params(), g))
-                losses.append(l)
-            w = float(x.shape[0])
-            yield _emit(np.concatenate([[w, w * opt.t, sum(losses), len(losses)],
-                                        w * _flatten(local.params()), w * _flatten(opt.m), w * _flatten(opt.v)]))
-
-        like = net.params()
-        n_par = sum(a.size for a in like)
-        vec = _sum_vectors(cached.mapInArrow(run, _VEC_SCHEMA), 4 + 3 * n_par)
-        total = vec[0]
-        net.set_params(_unflatten(vec[4:4 + n_par] / total, like))
-        state.m = _unflatten(vec[4 + n_par:4 + 2 * n_par] / total, like)
-        state.v = _unflatten(vec[4 + 2 * n_par:] / total, like)
-        state.t = int(round(vec[1] / total))
-        mean_loss = vec[2] / vec[3] if vec[3] else float("nan")
-        if on_epoch is not None:
-            on_epoch(epoch, net, float(mean_loss))
+        losses = []
+        for start in range(0, count, span):
+            place = shuffled_place(key, count, epoch, seed)
+            rows = cached.withColumn("_place", place).where(F.col("_place").between(start, start + span - 1))
+            done = rows.drop(key).repartition(1).mapInArrow(
+                job(start, epoch), "losses array<double>, weights array<double>, m array<double>, v array<double>").collect()[0]
+            net.set_params(_unflatten(np.array(done.weights), like))
+            steps.m, steps.v = (_unflatten(np.array(part), like) for part in (done.m, done.v))
+            steps.t += len(done.losses)
+            losses += done.losses
+        after = Network(list(sizes), head, list(net.weights), list(net.biases))
+        history.append((after, float(np.mean(losses)) if losses else math.nan))
     cached.unpersist()
-    return net
+    return history
 
 
 def predict(df: DataFrame, net: Network, features: Sequence[str], out_col: str = "prediction",

@@ -214,12 +214,12 @@ def choose_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def elite_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-entropy-method step per run: episodes are candidates scored by
-    total reward, their mean action the refined parameter."""
+    """Cross-entropy method per run: episodes are trials scored by their total
+    reward, and the mean action is the parameter to be refined."""
     log = steps(spark, tables_dir)
     cands = log.groupBy("run_id", "episode_id").agg(F.sum("reward").alias("score"),
                                                     F.avg("action").alias("candidate"))
-    return M.elite_refit(cands, "run_id", "score", "candidate", 10, 0.01)
+    return M.elite_refit(cands, "run_id", "episode_id", "score", "candidate")
 
 
 def fitted_q_iteration(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ landed Parquet tables ``api_docs``, ``country_docs`` and ``game_texts``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelpie.functions import chess as C
 from kelpie.operators.ranking import rank_by_points, top_k_per_group
+from kelpie.operators.ratings import rate_players
 from kelpie.operators.scan import ordered_scan
 from kelpie.plans import warehouse as W
 from kelpie.session import materialize, scratch_dir
@@ -105,6 +106,45 @@ def _player_sides(games: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
             .withColumn("draw", (F.col("result") == "D").cast("int")))
 
 
+def spent_times(games: DataFrame) -> DataFrame:
+    """moves, mean_seconds and longest_seconds per player_id and time_class.
+
+    ``games`` has the players' ids, time_class, time_control and ``clocks``, the
+    seconds left after each move (White's first).  A move takes the player's
+    clock before it, plus the increment, minus the clock after it; it counts if
+    both are known.
+    """
+    added = F.coalesce(F.get(F.split("time_control", r"\+"), 1).try_cast("double"), F.lit(0.0))
+
+    def of_side(first: int) -> Column:
+        spent = F.transform("clocks", lambda c, i: F.when(i % 2 == first, F.get("clocks", i - 2) + F.col("added") - c))
+        return F.filter(spent, lambda x: x.isNotNull())
+
+    games = games.withColumn("added", added)
+    sides = F.explode(F.array(F.struct(F.col("white_player_id").alias("player_id"), of_side(0).alias("spent")),
+                              F.struct(F.col("black_player_id").alias("player_id"), of_side(1).alias("spent"))))
+    per_game = games.select("time_class", sides.alias("s")).select(
+        "time_class", "s.player_id", F.size("s.spent").alias("n"), F.array_max("s.spent").alias("longest"),
+        F.aggregate("s.spent", F.lit(0.0), lambda a, x: a + x).alias("total"))
+    return per_game.where("n > 0").groupBy("player_id", "time_class").agg(
+        F.sum("n").alias("moves"), (F.sum("total") / F.sum("n")).alias("mean_seconds"), F.max("longest").alias("longest_seconds"))
+
+
+def thinking_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time each player spends per move in each time class but daily."""
+    games = game_load(spark, tables_dir).accepted.where("time_class != 'daily'").select(
+        "record_id", "white_player_id", "black_player_id", "time_class", "time_control")
+    texts = read_table(spark, tables_dir, "game_texts").select("record_id", C.clocks_of_moves("pgn").alias("clocks"))
+    return spent_times(games.join(texts, "record_id"))
+
+
+def performance_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All players rated on one scale from the results of the stored games."""
+    score = F.when(F.col("result") == "W", 1.0).when(F.col("result") == "D", 0.5).otherwise(0.0)
+    return rate_players(warehouse_games(spark, tables_dir).select(
+        F.col("white_player_id").alias("white"), F.col("black_player_id").alias("black"), score.alias("score")))
+
+
 def tournament_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tournament and player: games, wins, draws, losses, points and rank
     (1 + players of the tournament with strictly more points)."""

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +21,7 @@ from kelpie.operators import models as M
 from kelpie.operators import networks as N
 from kelpie.operators import prep as P
 from kelpie.plans.courses import read_number, read_whole
-from kelpie.session import scratch_dir
+from kelpie.session import materialize, scratch_dir
 from kelpie.sources.tables import read_table
 
 SEED = 42
@@ -139,17 +142,23 @@ def sigmoid_unit_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)], "epoch int, loss double")
 
 
-def _batch_losses(df: DataFrame, net: N.Network, batch: int = 128) -> tuple[float, float, float]:
-    """Mean of per-batch mean NLL, and top-1 accuracy, over fixed batches."""
-    scored = N.predict(df, net, MODEL_FEATURES, "logp", keep=[LABEL, "_batch"])
-    per_row = scored.select("_batch",
-                            (-F.get("logp", F.col(LABEL))).alias("nll"),
-                            ((F.array_position("logp", F.array_max("logp")) - 1) == F.col(LABEL))
-                            .cast("double").alias("hit"))
-    per_batch = per_row.groupBy("_batch").agg(F.avg("nll").alias("loss"), F.count(F.lit(1)).alias("n"),
-                                             F.sum("hit").alias("hits"))
-    r = per_batch.agg(F.avg("loss"), F.sum("hits") / F.sum("n"), F.sum("n")).first()
-    return float(r[0]), float(r[1]), float(r[2])
+def _epoch_scores(df: DataFrame, nets: list[N.Network], batch: int = 128) -> dict[int, tuple[float, float]]:
+    """For each network, numbered from 1: the mean of the batches' mean
+    negative log-likelihoods, and top-1 accuracy, in one pass over ``df``."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            x = np.column_stack([rows.column(f).to_numpy() for f in MODEL_FEATURES])
+            y, at = rows.column(LABEL).to_numpy(), np.arange(rows.num_rows)
+            for i, net in enumerate(nets, 1):
+                logp = net.forward(x)[0]
+                yield pa.record_batch({"net": pa.array(np.full(len(at), i), pa.int32()), "k": rows.column("_k"),
+                                       "nll": -logp[at, y], "hit": (logp.argmax(axis=1) == y).astype(float)})
+
+    scored = df.select("_k", *MODEL_FEATURES, LABEL).mapInArrow(score, "net int, k long, nll double, hit double")
+    per_batch = scored.groupBy("net", F.floor(F.col("k") / batch)).agg(
+        F.avg("nll").alias("loss"), F.count("*").alias("n"), F.sum("hit").alias("hits"))
+    rows = per_batch.groupBy("net").agg(F.avg("loss"), F.sum("hits") / F.sum("n")).collect()
+    return {r[0]: (r[1], r[2]) for r in rows}
 
 
 def default_classifier(spark: SparkSession, tables_dir: str, epochs: int = 50, report_dir: str | None = None):
@@ -161,27 +170,16 @@ def default_classifier(spark: SparkSession, tables_dir: str, epochs: int = 50, r
     """
     report_dir = report_dir or scratch_dir(spark, "credit-classifier")
     rows = prepared_splits(spark, tables_dir, f"{report_dir}/prepared").na.fill(0.0)
-    train = rows.where(F.col("split") == "train")
-    dev = _numbered(rows.where(F.col("split") == "dev")).withColumn(
-        "_batch", F.floor(F.col("_k") / 128)).persist()
-    test = _numbered(rows.where(F.col("split") == "test")).withColumn(
-        "_batch", F.floor(F.col("_k") / 128)).persist()
-    history = []
-
-    def on_epoch(epoch, net, train_loss):
-        dev_loss, dev_acc, _ = _batch_losses(dev, net)
-        history.append((epoch, train_loss, dev_loss, dev_acc))
-
-    net = N.fit_mini_batch(train, MODEL_FEATURES, LABEL, [len(MODEL_FEATURES), 100, 100, 50, 2],
-                           "log_softmax", "nll", 0.001, epochs, 128, SEED, dropout=0.1, on_epoch=on_epoch)
-    test_loss, test_acc, n_test = _batch_losses(test, net)
-    metrics = {"test_accuracy": test_acc, "test_nll": test_loss, "test_rows": n_test}
+    train, dev, test = (materialize(_numbered(rows.where(F.col("split") == name)), name) for name in ("train", "dev", "test"))
+    fitted = N.fit_mini_batch(train, "_k", MODEL_FEATURES, LABEL, [len(MODEL_FEATURES), 100, 100, 50, 2],
+                              "log_softmax", "nll", 0.001, epochs, 128, SEED, dropout=0.1, decay=1.0)
+    scores = _epoch_scores(dev, [net for net, _ in fitted])
+    history = [(i, float(loss), *map(float, scores.get(i, (math.nan, math.nan)))) for i, (_, loss) in enumerate(fitted, 1)]
+    test_loss, test_accuracy = _epoch_scores(test, [fitted[-1][0]]).get(1, (math.nan, math.nan))
+    metrics = {"test_accuracy": test_accuracy, "test_nll": test_loss, "test_rows": test.count()}
     spark.createDataFrame([(json.dumps(metrics),)], "report string").write.mode("overwrite").text(
         f"{report_dir}/test_metrics")
-    dev.unpersist()
-    test.unpersist()
-    hist = spark.createDataFrame(history, "epoch int, train_loss double, dev_loss double, dev_accuracy double")
-    return hist, metrics
+    return spark.createDataFrame(history, "epoch int, train_loss double, dev_loss double, dev_accuracy double"), metrics
 
 
 def _numbered(df: DataFrame) -> DataFrame:
@@ -321,6 +319,25 @@ def mlp_year_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metrics_frame(spark, [("train_mse", tr["mse"]), ("test_mse", te["mse"]), ("test_r2", te["r2"])])
 
 
+def wave_report(points: DataFrame, train_share: float = 0.75) -> DataFrame:
+    """One row on a sine-shaped curve fitted to ``points`` (x, y): the number of
+    rows, a and b of ``a sin x + b cos x``, the mean squared error, and the share
+    of rows met within 1e-5 (both over all rows).
+
+    The fit uses a seeded share of the rows, rounded down.  The error after each
+    training step is written to a report folder.
+    """
+    spark = points.sparkSession
+    rows = materialize(_numbered(points), "points")
+    count = rows.count()
+    (a, b), errors = M.fit_wave(rows, F.col("_k") < math.floor(train_share * count), seed=SEED) if count else ((0.0, 0.0), [])
+    spark.createDataFrame([(i, e) for i, e in enumerate(errors, 1)], "step int, mse double").write.parquet(
+        f"{scratch_dir(spark, 'wave')}/errors")
+    gap = F.lit(a) * F.sin("x") + F.lit(b) * F.cos("x") - F.col("y")
+    return rows.agg(F.count("*").alias("rows"), F.lit(a).alias("a"), F.lit(b).alias("b"), F.avg(gap * gap).alias("mse"),
+                    F.avg((F.abs(gap) < 1e-5).cast("double")).alias("accuracy"))
+
+
 # ------------------------------------------------------- training logs
 
 def batch_epochs(batches: DataFrame) -> DataFrame:
