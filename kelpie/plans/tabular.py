@@ -172,7 +172,7 @@ def default_classifier(spark: SparkSession, tables_dir: str, epochs: int = 50, r
     rows = prepared_splits(spark, tables_dir, f"{report_dir}/prepared").na.fill(0.0)
     train, dev, test = (materialize(_numbered(rows.where(F.col("split") == name)), name) for name in ("train", "dev", "test"))
     fitted = N.fit_mini_batch(train, "_k", MODEL_FEATURES, LABEL, [len(MODEL_FEATURES), 100, 100, 50, 2],
-                              "log_softmax", "nll", 0.001, epochs, 128, SEED, dropout=0.1, decay=1.0)
+                              "log_softmax", "nll", 0.001, epochs, 128, SEED, dropout=0.1, decay=5.0)
     scores = _epoch_scores(dev, [net for net, _ in fitted])
     history = [(i, float(loss), *map(float, scores.get(i, (math.nan, math.nan)))) for i, (_, loss) in enumerate(fitted, 1)]
     test_loss, test_accuracy = _epoch_scores(test, [fitted[-1][0]]).get(1, (math.nan, math.nan))
