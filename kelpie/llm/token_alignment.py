@@ -10,7 +10,7 @@ space, so texts are cut there and each distinct piece is aligned once a batch.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -18,11 +18,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from kelpie.llm.bytes_bpe import PATTERN
 from kelpie.llm.text import SPACE, flat_bytes, ragged, text_slices
 from kelpie.llm.word_tokens import byte_of_symbol
 
@@ -88,10 +89,18 @@ class Aligner:
     vocabulary (A) and one of pieces with byte fallback (B)."""
 
     def __init__(self, path_a: str, path_b: str):
-        self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-        self.a.encode_special_tokens = True
-        of, size = byte_of_symbol(), self.a.get_vocab_size()
-        self.bytes_a = [bytes(of.get(c, 0) for c in self.a.id_to_token(i)) for i in range(size)]
+        with open(path_a, encoding="utf-8") as file:
+            spec = json.load(file)
+        of, special = byte_of_symbol(), {t["content"] for t in spec["added_tokens"]}
+        vocab = {bytes(of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        merged = [vocab[bytes(of[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in spec["model"]["merges"]]
+        if any(a >= b for a, b in zip(merged, merged[1:])):
+            raise ValueError("ids don't follow the order of the merges")
+        self.a = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=vocab, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=path_b)
+        self.bytes_a = [b""] * (max(vocab.values()) + 1)
+        for token, i in vocab.items():
+            self.bytes_a[i] = token
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search("[^▁]▁", p) for p in pieces):
             raise ValueError("a piece reaches over a word's end into the next space")
@@ -103,8 +112,7 @@ class Aligner:
     def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of pieces that begin with a space; no ids at all where the
         tokens don't stand for the piece's bytes."""
-        ids_a = [e.ids for k in range(0, len(pieces), 4096)
-                 for e in self.a.encode_batch_fast(pieces[k:k + 4096], add_special_tokens=False)]
+        ids_a = [*map(self.a.encode_ordinary, pieces)]
         ids_b = self.b.encode([p[1:] for p in pieces], num_threads=1)
         for i, piece in enumerate(pieces):
             if piece == " ":
@@ -168,7 +176,6 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     whose tokens don't stand for all of their bytes.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores
         aligner = Aligner(path_a, path_b)
         for batch in text_slices(batches, limit=1 << 20):
             yield pa.record_batch({"doc_id": batch.column("doc_id"), **aligner.align(batch.column("text"))})

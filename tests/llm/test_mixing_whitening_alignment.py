@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kelpie.llm import mixing, spectrum, token_alignment, whitening
 
@@ -109,9 +110,9 @@ def test_shared_values_of_two_lists():
             assert one[at].tolist() == other[to].tolist() == np.intersect1d(a, b).tolist()
 
 
-def aligned_plainly(aligner, text):
+def aligned_plainly(aligner, tokenizer, text):
     """Both tokenizers on the whole text, and the places where tokens end."""
-    a = aligner.a.encode(" " + text, add_special_tokens=False).ids if text else []
+    a = tokenizer.encode(" " + text, add_special_tokens=False).ids if text else []
     b = aligner.b.encode(text or "")
     parts_a, parts_b = [aligner.bytes_a[i] for i in a], [aligner.bytes_b[i] for i in b]
     if not text or not b"".join(parts_a) == b"".join(parts_b) == f" {text}".encode():
@@ -133,7 +134,9 @@ def test_alignment_by_pieces_equals_whole_texts(spark):
     texts += ["".join(draw.choices("ab é日\n   .'s1\U0001F600 ", k=30)) for _ in range(500)]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, links string")
     aligner = token_alignment.Aligner(BYTE_BPE, PIECES)
-    expected = {i: aligned_plainly(aligner, t) for i, t in enumerate(texts)}
+    tokenizer = Tokenizer.from_file(BYTE_BPE)
+    tokenizer.encode_special_tokens = True
+    expected = {i: aligned_plainly(aligner, tokenizer, t) for i, t in enumerate(texts)}
     aligned = token_alignment.align_tokens(docs, BYTE_BPE, PIECES)
     assert {r[0]: tuple(r[1:]) for r in aligned.collect()} == expected
     counts = Counter(link for *_, links in expected.values() for link in links)
