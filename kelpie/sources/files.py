@@ -36,6 +36,23 @@ def numbered_records(spark: SparkSession, path: str, separator: str | None = Non
         "source_file", (F.col("place") + F.col("shift") + 1).alias("record_no"), "value")
 
 
+def read_pgn_files(spark: SparkSession, path: str, source: str = "_metadata.file_path") -> DataFrame:
+    """The game records of the PGN files under ``path``: source_file, file_pos
+    (1, 2, ... within the file) and pgn, the record's text.
+
+    A game starts at each line that begins with ``[Event "``; what comes before
+    a file's first game is dropped.
+    """
+    # Line ends belong to the separator, so only a file's first record can open with the tag itself.
+    records = numbered_records(spark, path, "\n" + EVENT_TAG, source)
+    opening = F.when(F.col("record_no") == 1, F.ltrim("value", F.lit("\ufeff"))).otherwise(F.concat(F.lit(EVENT_TAG), "value"))
+    records = records.select("source_file", "record_no", opening.alias("pgn"))
+    is_game = F.col("pgn").startswith(EVENT_TAG)
+    dropped = records.where((F.col("record_no") == 1) & ~is_game).select("source_file", F.lit(1).alias("dropped"))
+    return records.where(is_game).join(dropped, "source_file", "left").select(
+        "source_file", (F.col("record_no") - F.coalesce("dropped", F.lit(0))).cast("int").alias("file_pos"), "pgn")
+
+
 def _tag(header: Column, name: str) -> Column:
     """Value of the first line ``[Name "value"]``, null without one."""
     line = rf'(?md)^\[{name} "(.*)"\]\r?$'
@@ -45,27 +62,21 @@ def _tag(header: Column, name: str) -> Column:
 def read_games(spark: SparkSession, path: str, source: str = "_metadata.file_path") -> DataFrame:
     """One row per game of the PGN files under ``path``, with LF or CRLF ends.
 
-    A game starts at each line that begins with ``[Event "``; what comes before
-    a file's first game is dropped.  Its tags are the lines ``[Name "value"]``
-    above the first other line that isn't empty; all text from there on is
-    movetext, with comments and variations, and single spaces between words.
-    Returns source_file, game_no (1, 2, ... within the file), the tags event,
-    white, black, result, date, end_time and time_control (null if absent, the
-    first if repeated) and movetext (empty if there is none).
+    A game's tags are the lines ``[Name "value"]`` above the first other line
+    that isn't empty; all text from there on is movetext, with comments and
+    variations, and single spaces between words.  Returns source_file, game_no
+    (1, 2, ... within the file), the tags event, white, black, result, date,
+    end_time and time_control (null if absent, the first if repeated) and
+    movetext (empty if there is none).
     """
-    # Line ends belong to the separator, so only a file's first record can open with the tag itself.
-    records = numbered_records(spark, path, "\n" + EVENT_TAG, source)
-    opening = F.when(F.col("record_no") == 1, F.ltrim("value", F.lit("\ufeff"))).otherwise(F.concat(F.lit(EVENT_TAG), "value"))
-    records = records.select("source_file", "record_no", opening.alias("pgn"))
-    is_game = F.col("pgn").startswith(EVENT_TAG)
-    dropped = records.where((F.col("record_no") == 1) & ~is_game).select("source_file", F.lit(1).alias("dropped"))
     moves_at = F.regexp_instr("pgn", F.lit(r"(?md)^([^\[\r\n]|\r[^\n])"))
-    games = records.where(is_game).withColumn("moves_at", F.when(moves_at > 0, moves_at).otherwise(F.char_length("pgn") + 1))
-    games = games.withColumn("header", F.col("pgn").substr(F.lit(1), F.col("moves_at") - 1)).join(dropped, "source_file", "left")
+    games = read_pgn_files(spark, path, source).withColumn(
+        "moves_at", F.when(moves_at > 0, moves_at).otherwise(F.char_length("pgn") + 1))
+    games = games.withColumn("header", F.col("pgn").substr(F.lit(1), F.col("moves_at") - 1))
     moves = F.regexp_replace(F.col("pgn").substr(F.col("moves_at"), F.char_length("pgn")), r"[ \t\r\n]+", " ")
-    return games.select(
-        "source_file", (F.col("record_no") - F.coalesce("dropped", F.lit(0))).cast("int").alias("game_no"),
-        *[_tag(F.col("header"), tag).alias(name) for name, tag in GAME_TAGS.items()], F.trim(moves).alias("movetext"))
+    return games.select("source_file", F.col("file_pos").alias("game_no"),
+                        *[_tag(F.col("header"), tag).alias(name) for name, tag in GAME_TAGS.items()],
+                        F.trim(moves).alias("movetext"))
 
 
 def read_titled_csv(spark: SparkSession, path: str, schema: StructType, title_rows: int = 1) -> DataFrame:
@@ -94,14 +105,14 @@ def read_titled_csv(spark: SparkSession, path: str, schema: StructType, title_ro
     return rows.select(*[value(f.name, f.dataType.simpleString()) for f in schema])
 
 
-def read_last_numbers(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """The last numbers of each line of a matrix in text, separated by white
-    space, as one double column for each of ``names``.  Empty lines are left
-    out; what is missing or no number is null."""
+def read_matrix(spark: SparkSession, path: str, names: list[str], last: bool = False) -> DataFrame:
+    """The first numbers of each line of a matrix in text, or its ``last`` ones,
+    as one double column for each of ``names``.  White space separates numbers;
+    empty lines are left out; what is missing or no number is null."""
     fields = F.filter(F.split("value", r"\s+"), lambda f: f != "")
     lines = spark.read.text(path).select(fields.alias("fields")).where("size(fields) > 0")
-    return lines.select(*[F.get("fields", F.size("fields") + i - len(names)).try_cast("double").alias(name)
-                          for i, name in enumerate(names)])
+    skipped = F.size("fields") - len(names) if last else F.lit(0)
+    return lines.select(*[F.get("fields", skipped + i).try_cast("double").alias(name) for i, name in enumerate(names)])
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

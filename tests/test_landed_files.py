@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from kelpie.sources.files import read_games, read_last_numbers, read_titled_csv
+from kelpie.sources.files import read_games, read_matrix, read_titled_csv
 
 
 @pytest.fixture(params=["128m", "40b"])
@@ -50,5 +50,5 @@ def test_titled_csv(spark, tmp_path, parts):
 
 def test_last_numbers(spark, tmp_path):
     (tmp_path / "m.txt").write_text("  1 2 0.30000000000000004\n\n7\t8\t\t-1e-3 9 \nx\n")
-    rows = read_last_numbers(spark, str(tmp_path), ["x", "y"]).collect()
+    rows = read_matrix(spark, str(tmp_path), ["x", "y"], last=True).collect()
     assert [tuple(r) for r in rows] == [(2.0, 0.30000000000000004), (-0.001, 9.0), (None, None)]
