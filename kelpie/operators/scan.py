@@ -1,81 +1,37 @@
 """Ordered scans that stay parallel when one key holds a large share of rows.
 
 A window partitioned by a key sends every row of that key to one task.  The
-scan here cuts the ``(keys, order)`` space into ranges whose boundaries come
-from a small random sample, so a hot key is split across many tasks.  Each
-range computes its part of the scan with an ordinary window, a small table of
-per-range totals carries running values from one range to the next, and one
-join adds the carry back.  Everything stays in Spark SQL.
-
-The range of a row is a pure function of its values (the boundaries are
-literals in the plan), so re-running any task after an executor loss yields
-the same positions.  The order must be total within a key: add a unique
-tiebreaker column.
+scan here cuts the rows, sorted by ``(keys, order)``, into ranges of bounded
+size, so a hot key is split across many tasks.  Each range computes its part
+of the scan with an ordinary window.  Only keys that lie in several ranges need
+running values from the ranges before; a range has at most two of them, its
+first and its last, so these values fit a broadcast.  A table of a single range
+needs the window alone.
+
+The ranges are written once and read back, so re-running any task after an
+executor loss yields the same positions.  The order must be total within a
+key: add a unique tiebreaker column.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from kelpie.session import shuffle_partitions
+from kelpie.session import materialize
 
-_BUCKET = "_scan_bucket"
-SAMPLE_PER_RANGE = 20
+_RANGE, _KEY = "_scan_range", "_scan_key"
+ROWS_PER_RANGE = 1 << 18
 
 
-def _literal(value, dtype: T.DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    if isinstance(dtype, T.DateType):
-        return F.lit(value.isoformat()).cast(dtype)
-    if isinstance(value, (dt.datetime, dt.date)):
-        return F.lit(value.isoformat()).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def range_buckets(df: DataFrame, cols: Sequence[str], ranges: int, seed: int = 17) -> Column:
-    """Column giving each row the index of its range of ``cols`` (0-based).
-
-    Boundaries are quantiles of a uniform sample of ``SAMPLE_PER_RANGE`` rows
-    per range, taken with one top-k job; the sample only affects balance, never
-    results.  The lookup is a binary search of struct comparisons.
-    """
-    cols = list(cols)
-    if ranges <= 1:
-        return F.lit(0)
-    schema = {f.name: f.dataType for f in df.schema.fields}
-    sample = (df.select(*cols, F.rand(seed).alias("_r"))
-              .orderBy("_r").limit(ranges * SAMPLE_PER_RANGE)
-              .select(*cols).collect())
-    if not sample:
-        return F.lit(0)
-    # Python sorting of rows with nulls is not defined; sort by a null-first key.
-    def sort_key(row):
-        return tuple((v is not None, v) for v in row)
-    ordered = sorted((tuple(r) for r in sample), key=sort_key)
-    step = len(ordered) / ranges
-    bounds = []
-    for i in range(1, ranges):
-        b = ordered[min(len(ordered) - 1, int(i * step))]
-        if not bounds or sort_key(b) > sort_key(bounds[-1]):
-            bounds.append(b)
-    key = F.struct(*[F.col(c) for c in cols])
-    lits = [F.struct(*[_literal(v, schema[c]).alias(c) for v, c in zip(b, cols)]) for b in bounds]
-
-    def build(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < lits[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
+def _carried(spread: DataFrame, totals: Sequence[Column], running: Sequence[Column]) -> DataFrame:
+    """What earlier ranges hold of each key that continues in a range: at most
+    two rows a range."""
+    ends = spread.groupBy(_RANGE).agg(F.min(_KEY).alias("_first"), F.max(_KEY).alias("_last"))
+    at_ends = spread.join(F.broadcast(ends), _RANGE).where(F.col(_KEY).isin(F.col("_first"), F.col("_last")))
+    return at_ends.groupBy(_RANGE, _KEY).agg(*totals).select(_RANGE, _KEY, *running)
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
@@ -84,7 +40,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                  maxes: dict[str, Column] | None = None,
                  lasts: dict[str, Column] | None = None,
                  exclusive: bool = False,
-                 ranges: int | None = None) -> DataFrame:
+                 rows_per_range: int | None = None) -> DataFrame:
     """Running values over rows of each key in ascending ``order``.
 
     ``number`` names a 1-based position column.  ``sums`` and ``maxes`` map an
@@ -92,72 +48,60 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     non-null value seen (structs allowed).  With ``exclusive`` the running
     values cover strictly earlier rows only (sums then start at 0, maxes and
     lasts at null); the position is always inclusive.  An empty ``keys`` gives
-    one scan over the whole table.
+    one scan over the whole table.  No task sorts many more rows of a key than
+    ``rows_per_range``.
     """
     sums, maxes, lasts = dict(sums or {}), dict(maxes or {}), dict(lasts or {})
-    keys, order = list(keys), list(order)
-    n = ranges or shuffle_partitions(df.sparkSession)
-
-    base = df
-    for name, expr in {**sums, **maxes, **lasts}.items():
-        base = base.withColumn(f"_v_{name}", expr)
-    base = base.withColumn(_BUCKET, range_buckets(df, keys + order, n))
-
-    frame_end = -1 if exclusive else Window.currentRow
-    part = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    w = part.rowsBetween(Window.unboundedPreceding, frame_end)
-    local = base
     if number:
-        local = local.withColumn("_loc_n", F.row_number().over(part))
-    for name in sums:
-        local = local.withColumn(f"_loc_{name}", F.sum(f"_v_{name}").over(w))
-    for name in maxes:
-        local = local.withColumn(f"_loc_{name}", F.max(f"_v_{name}").over(w))
-    for name in lasts:
-        local = local.withColumn(f"_loc_{name}", F.last(f"_v_{name}", ignorenulls=True).over(w))
-
-    order_struct = F.struct(*[F.col(c) for c in order])
-    aggs = [F.count(F.lit(1)).alias("_cnt")]
-    aggs += [F.sum(f"_v_{name}").alias(f"_tot_{name}") for name in sums]
-    aggs += [F.max(f"_v_{name}").alias(f"_tot_{name}") for name in maxes]
-    aggs += [F.max_by(f"_v_{name}", F.when(F.col(f"_v_{name}").isNotNull(), order_struct))
-             .alias(f"_tot_{name}") for name in lasts]
-    totals = base.groupBy(*keys, _BUCKET).agg(*aggs)
-
-    # One row per (key, range): a hot key has at most ``n`` rows here.
-    before = (Window.partitionBy(*keys).orderBy(_BUCKET)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.select(
-        *[F.col(k).alias("_c" + k) for k in keys], F.col(_BUCKET).alias("_c" + _BUCKET),
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_carry_cnt"),
-        *[F.sum(f"_tot_{name}").over(before).alias(f"_carry_{name}") for name in sums],
-        *[F.max(f"_tot_{name}").over(before).alias(f"_carry_{name}") for name in maxes],
-        *[F.last(f"_tot_{name}", ignorenulls=True).over(before).alias(f"_carry_{name}")
-          for name in lasts],
-    )
-    cond = local[_BUCKET] == carry["_c" + _BUCKET]
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(carry["_c" + k])
-    out = local.join(carry, cond, "inner")
-
-    if number:
-        out = out.withColumn(number, (F.col("_loc_n") + F.col("_carry_cnt")).cast("long"))
-    for name in sums:
-        out = out.withColumn(name, F.coalesce(F.col(f"_loc_{name}"), F.lit(0))
-                             + F.coalesce(F.col(f"_carry_{name}"), F.lit(0)))
-    for name in maxes:
-        out = out.withColumn(name, F.greatest(F.col(f"_loc_{name}"), F.col(f"_carry_{name}")))
-    for name in lasts:
-        out = out.withColumn(name, F.coalesce(F.col(f"_loc_{name}"), F.col(f"_carry_{name}")))
-    return out.select(*df.columns, *([number] if number else []),
-                      *sums.keys(), *maxes.keys(), *lasts.keys())
+        sums[number] = F.lit(1).cast("long")
+    keys, order = list(keys), list(order)
+    names = [*sums, *maxes, *lasts]
+    rows = df.select("*", *[expr.alias(f"_v_{name}") for name, expr in {**sums, **maxes, **lasts}.items()])
+    ranges = -(-df.count() // (rows_per_range or ROWS_PER_RANGE))
+    if ranges > 1:
+        rows = materialize(
+            rows.repartitionByRange(ranges, *keys, *order)
+            .withColumn(_RANGE, F.spark_partition_id())
+            .withColumn(_KEY, F.struct(F.lit(0).alias("_all"), *keys)), "ranges")
+
+    part = Window.partitionBy(*keys, *([_RANGE] if ranges > 1 else [])).orderBy(*order)
+
+    def scanned(name: str) -> Column:
+        last = -1 if exclusive and name != number else Window.currentRow
+        value, frame = F.col(f"_v_{name}"), part.rowsBetween(Window.unboundedPreceding, last)
+        if name in sums:
+            return F.coalesce(F.sum(value).over(frame), F.lit(0))
+        return (F.max(value) if name in maxes else F.last(value, ignorenulls=True)).over(frame)
+
+    out = rows.select("*", *[scanned(name).alias(f"_s_{name}") for name in names])
+    if ranges > 1:
+        known = F.struct(*order)
+        before = Window.partitionBy(_KEY).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        totals = [(F.sum if name in sums else F.max)(f"_v_{name}").alias(f"_t_{name}") for name in [*sums, *maxes]]
+        totals += [F.max_by(f"_v_{name}", F.when(F.col(f"_v_{name}").isNotNull(), known)).alias(f"_t_{name}")
+                   for name in lasts]
+        running = [(F.sum if name in sums else F.max)(f"_t_{name}").over(before).alias(f"_c_{name}")
+                   for name in [*sums, *maxes]]
+        running += [F.last(f"_t_{name}", ignorenulls=True).over(before).alias(f"_c_{name}") for name in lasts]
+        out = out.join(F.broadcast(_carried(rows, totals, running)), [_RANGE, _KEY], "left")
+
+    def joined(name: str) -> Column:
+        here = F.col(f"_s_{name}")
+        if ranges > 1:
+            earlier = F.col(f"_c_{name}")
+            here = (here + F.coalesce(earlier, F.lit(0)) if name in sums else
+                    F.greatest(here, earlier) if name in maxes else F.coalesce(here, earlier))
+        return here.alias(name)
+
+    given = [name for name in names if name != number]
+    return out.select(*df.columns, *[joined(name) for name in ([number] if number else []) + given])
 
 
 def assign_ids(df: DataFrame, order: Sequence[str], name: str = "id", start: int | Column = 0,
                keys: Sequence[str] = ()) -> DataFrame:
     """Dense ids ``start + 1, start + 2, ...`` in ``order`` (within ``keys``).
 
-    No single-partition window is involved, so the numbering scales with the
+    No task sorts more than a range of rows, so the numbering scales with the
     cluster.  ``start`` may be a literal or a column (e.g. a per-key offset).
     """
     numbered = ordered_scan(df, keys, order, number=name)

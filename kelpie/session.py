@@ -69,10 +69,6 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def materialize(df, label: str):
     """Writes ``df`` once as Parquet in a new folder under the checkpoint
     root and returns the table read back.

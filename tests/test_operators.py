@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kelpie.functions import chess as C
 from kelpie.functions import messages as MSG
 from kelpie.operators import prep as P
+from kelpie.operators import scan
 from kelpie.operators import trajectories as R
 from kelpie.operators.scan import assign_ids, ordered_scan
 from kelpie.plans import issues as I
@@ -74,13 +75,14 @@ def test_black_first_and_missing_tag(spark):
 
 
 @pytest.mark.parametrize("exclusive", [False, True])
-def test_ordered_scan_matches_window_with_hot_key(spark, exclusive):
+@pytest.mark.parametrize("rows_per_range", [170, 5000])
+def test_ordered_scan_matches_window_with_hot_key(spark, exclusive, rows_per_range):
     # One key holds a third of the rows.
     df = spark.range(0, 3000).select(
         "id", F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 11).alias("k"),
         (F.col("id") % 5).cast("double").alias("v"))
     out = ordered_scan(df, ["k"], ["id"], number="n", sums={"s": F.col("v")}, maxes={"m": F.col("v")},
-                       exclusive=exclusive)
+                       exclusive=exclusive, rows_per_range=rows_per_range)
     frame = Window.partitionBy("k").orderBy("id").rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     ref = df.select("id", F.row_number().over(Window.partitionBy("k").orderBy("id")).alias("n2"),
@@ -90,7 +92,24 @@ def test_ordered_scan_matches_window_with_hot_key(spark, exclusive):
     assert out.count() == 3000 and bad.count() == 0
 
 
-def test_assign_ids_dense_and_independent_of_partitioning(spark):
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_values_carried_over_ranges_pass_null_keys_and_gaps(spark, keys):
+    # Seven values in 900 rows: most ranges have none and take an earlier one.
+    df = spark.range(900).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("k"),
+                                 F.when(F.col("id") % 130 == 0, F.struct("id")).alias("v"))
+    seen, expected = {}, {}
+    for row in df.orderBy("id").collect():
+        key = row.k if keys else 0
+        seen[key] = row.v or seen.get(key)
+        expected[row.id] = seen[key]
+    for size in (50, 1000):
+        out = ordered_scan(df, keys, ["id"], lasts={"last": F.col("v")}, rows_per_range=size)
+        assert out.columns == ["id", "k", "v", "last"]
+        assert {r.id: r["last"] for r in out.collect()} == expected
+
+
+def test_assign_ids_dense_and_independent_of_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_RANGE", 60)
     df = spark.range(0, 500).select(((F.col("id") * 37) % 500).alias("x"))
     a = {r[0]: r[1] for r in assign_ids(df, ["x"], "id", start=10).collect()}
     b = {r[0]: r[1] for r in assign_ids(df.repartition(7), ["x"], "id", start=10).collect()}
