@@ -1,21 +1,23 @@
 """Reversible line deduplication with an index that grows and shrinks.
 
-The index holds three tables under one folder:
+The index holds three tables:
 
 * ``references``: which document holds which line key, each pair once;
 * ``counts``: the exact number of documents and the smallest doc_id per key;
 * ``filters``: one cuckoo filter per shard of keys.
 
-Documents can be inserted and deleted at any time.  A filter tells which keys
-of a batch are surely new, so that only the others are looked up among the
-stored counts; a deletion takes fingerprints out again.  Lines come back once
-the other documents that held them are gone.
+Documents can be inserted and deleted at any time.  An insertion only adds
+rows: the filters tell which keys of a batch are surely new, so that only the
+others are looked up among the stored counts, and a key met again gets a
+further row with its new total.  Only filters of shards with new keys are
+written again.  A deletion takes fingerprints out; lines come back once the
+other documents that held them are gone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -135,37 +137,52 @@ def _hashes(table: pa.Table) -> np.ndarray:
     return np.array([int.from_bytes(k[:8], "little") for k in table["key"].to_pylist()], np.uint64)
 
 
-def _known(left: pa.Table, right: pa.Table) -> pa.Table:
-    """The keys of a batch that the shard's filter may hold."""
+def _may_hold(left: pa.Table, right: pa.Table) -> pa.Table:
+    """The keys of a batch that the shard's filter may hold; all of them if the
+    filter was too small."""
+    keys = left.select(["key"])
     if not right.num_rows or not left.num_rows:
-        return left.select(["key"]).slice(0, 0)
-    return left.select(["key"]).filter(pa.array(CuckooFilter.load(right["filter"][0].as_py()).contains(_hashes(left))))
+        return keys.slice(0, 0)
+    stored = right["filter"][0].as_py()
+    return keys.filter(pa.array(CuckooFilter.load(stored).contains(_hashes(left)))) if stored else keys
 
 
-def _build(table: pa.Table) -> pa.Table:
-    hashes, size = np.unique(_hashes(table)), table.num_rows
-    while not (built := CuckooFilter.empty(size)).insert(hashes):
-        size *= 2
-    return pa.table({"shard": table["shard"][:1], "filter": pa.array([built.dump()], pa.binary())})
+def _enter(capacity: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Puts new keys into the filter of their shard, a new one if it has none."""
+    def enter(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows:
+            return pa.table({"shard": pa.array([], pa.int32()), "filter": pa.array([], pa.binary())})
+        stored = right["filter"][0].as_py() if right.num_rows else CuckooFilter.empty(capacity).dump()
+        changed = CuckooFilter.load(stored) if stored else None
+        fits = changed is not None and changed.insert(np.unique(_hashes(left)))
+        return pa.table({"shard": left["shard"][:1], "filter": pa.array([changed.dump() if fits else None], pa.binary())})
+
+    return enter
 
 
 def _take_out(left: pa.Table, right: pa.Table) -> pa.Table:
-    if left.num_rows and right.num_rows:
-        changed = CuckooFilter.load(left["filter"][0].as_py())
-        changed.delete(np.unique(_hashes(right)))
-        return pa.table({"shard": left["shard"], "filter": pa.array([changed.dump()], pa.binary())})
-    return left
+    stored = right["filter"][0].as_py() if left.num_rows and right.num_rows else None
+    if not stored:
+        return right.select(["shard", "filter"]).slice(0, 0)
+    changed = CuckooFilter.load(stored)
+    changed.delete(np.unique(_hashes(left)))
+    return pa.table({"shard": right["shard"][:1], "filter": pa.array([changed.dump()], pa.binary())})
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """A version of the index; every change gives a new one."""
+    """A version of the index; every change gives a new one.
+
+    ``counts`` may hold several rows of a key, one for each insertion that met
+    it; the highest number of documents is the present one.
+    """
 
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
     least: int
     shards: int = SHARDS
+    capacity: int = 0  # keys that each filter has room for
 
     @classmethod
     def empty(cls, spark: SparkSession, id_type: str = "bigint", least: int = 10) -> LineIndex:
@@ -173,36 +190,52 @@ class LineIndex:
                    spark.createDataFrame([], f"key binary, documents long, keeper {id_type}"),
                    spark.createDataFrame([], "shard int, filter binary"), least)
 
+    def _with_filters_changed(self, keys: DataFrame, change: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        """Applies a change to the filters of the shards that ``keys`` lie in."""
+        dealt = keys.select("key", _shard(self.shards).alias("shard"))
+        changed = materialize(dealt.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+                              .applyInArrow(change, "shard int, filter binary"), "filters")
+        return self.filters.join(F.broadcast(changed.select("shard")), "shard", "left_anti").unionByName(changed)
+
+    def _with_room(self, keys: int) -> LineIndex:
+        """Builds larger filters, over more shards, once ``keys`` more would not fit."""
+        needed = self.counts.count() + keys
+        if needed <= self.shards * self.capacity:
+            return self
+        shards = max(self.shards, -(-2 * needed // SHARD_KEYS))
+        larger = replace(self, shards=shards, capacity=-(-2 * needed // shards), filters=self.filters.limit(0))
+        stored = self.counts.select("key").distinct()
+        return replace(larger, filters=larger._with_filters_changed(stored, _enter(larger.capacity)))
+
+    def may_hold(self, keys: DataFrame) -> DataFrame:
+        """Those of the distinct ``keys`` that need a look at the stored counts."""
+        dealt = keys.select("key", _shard(self.shards).alias("shard"))
+        return (dealt.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(_may_hold, "key binary"))
+
     def insert(self, docs: DataFrame) -> LineIndex:
         """Adds documents (doc_id, text) that the index does not hold yet."""
         added = materialize(line_references(docs, self.least), "references")
         batch = materialize(_count(added), "batch")
-        # A large batch meets each filter in several parts
-        parts = 1 + batch.count() // (self.shards * SHARD_KEYS)
-        dealt = batch.select("key", _shard(self.shards).alias("shard"), F.pmod(F.hash("key"), F.lit(parts)).cast("int").alias("part"))
-        filters = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        known = (dealt.groupBy("shard", "part").cogroup(filters.groupBy("shard", "part"))
-                 .applyInArrow(_known, "key binary"))
-        before = self.counts.join(known, "key")
-        merged = batch.unionByName(before).groupBy("key").agg(
-            F.sum("documents").alias("documents"), F.min("keeper").alias("keeper"))
-        counts = materialize(self.counts.join(known, "key", "left_anti").unionByName(merged), "counts")
-        shards = max(self.shards, 1 + counts.count() // SHARD_KEYS)
-        filters = materialize(counts.select("key", _shard(shards).alias("shard")).groupBy("shard")
-                              .applyInArrow(_build, "shard int, filter binary"), "filters")
-        return LineIndex(self.references.unionByName(added), counts, filters, self.least, shards)
+        index = self._with_room(batch.count())
+        before = (index.counts.join(index.may_hold(batch), "key").groupBy("key")
+                  .agg(F.max("documents").alias("_documents"), F.min("keeper").alias("_keeper")))
+        met = materialize(batch.join(before, "key", "left").select(
+            "key", (F.col("documents") + F.coalesce("_documents", F.lit(0))).alias("documents"),
+            F.least("keeper", "_keeper").alias("keeper"), F.col("_documents").isNull().alias("new")), "counts")
+        return replace(index, references=self.references.unionByName(added),
+                       counts=self.counts.unionByName(met.drop("new")),
+                       filters=index._with_filters_changed(met.where("new"), _enter(index.capacity)))
 
     def delete(self, docs: DataFrame) -> LineIndex:
         """Takes documents out by doc_id and restores what only they repeated."""
         ids = docs.select("doc_id").distinct()
         gone = materialize(self.references.join(ids, "doc_id", "left_semi").select("key").distinct(), "gone")
         references = materialize(self.references.join(ids, "doc_id", "left_anti"), "references")
-        again = _count(references.join(gone, "key", "left_semi"))
+        again = materialize(_count(references.join(gone, "key", "left_semi")), "counted-again")
         counts = materialize(self.counts.join(gone, "key", "left_anti").unionByName(again), "counts")
-        dropped = gone.join(counts, "key", "left_anti").withColumn("shard", _shard(self.shards))
-        filters = materialize(self.filters.groupBy("shard").cogroup(dropped.groupBy("shard"))
-                              .applyInArrow(_take_out, "shard int, filter binary"), "filters")
-        return LineIndex(references, counts, filters, self.least, self.shards)
+        dropped = gone.join(again, "key", "left_anti")
+        return replace(self, references=references, counts=counts,
+                       filters=self._with_filters_changed(dropped, _take_out))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Drops from ``docs`` the lines that a document of the index with a
@@ -210,7 +243,7 @@ class LineIndex:
         others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
         docs = docs.select(*others)
         least = self.least
-        shared = self.counts.where("documents > 1").select("key", "keeper")
+        shared = self.counts.where("documents > 1").groupBy("key").agg(F.min("keeper").alias("keeper"))
         drops = (self.references.join(shared, "key").where("doc_id != keeper")
                  .groupBy("doc_id").agg(F.collect_list("key").alias("_drops")))
 
@@ -233,14 +266,20 @@ class LineIndex:
         return docs.join(drops.hint("shuffle_hash"), "doc_id", "left").mapInArrow(rewrite, schema)
 
 
-def remove_repeated_lines(docs: DataFrame, least: int = 10) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least: int = 10, batches: int = 2) -> DataFrame:
     """Keeps each line of ``least`` characters or more in one document only,
     the one with the smallest doc_id; there, all its copies stay.
 
     Lines are compared without white space at their ends and without regard to
     the case of A-Z.  Returns all columns of ``docs`` with the shorter text,
     n_lines (before) and n_dropped.  A null or empty text is one empty line.
-    Repeated rows are one document; a row without doc_id keeps all lines.
+    Repeated rows are one document; a row without doc_id keeps all lines.  An
+    empty table gives an empty one.
+
+    The documents enter the index in ``batches``, which bounds the keys that
+    are compared at a time and does not change the result.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return LineIndex.empty(docs.sparkSession, id_type, least).insert(docs).clean(docs)
+    index = LineIndex.empty(docs.sparkSession, docs.schema["doc_id"].dataType.simpleString(), least)
+    for batch in range(batches):
+        index = index.insert(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
+    return index.clean(docs)

@@ -5,6 +5,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -184,6 +185,28 @@ def test_line_dedup_is_reversible(docs, texts, shard_keys, monkeypatch):
     assert after == expected({i: t for i, t in texts.items() if i % 3})
 
 
+@pytest.mark.parametrize("too_full", [False, True])
+def test_filters_decide_which_lines_are_looked_up(spark, too_full):
+    def pages(start, end):
+        return spark.range(start, end).select(F.col("id").alias("doc_id"), F.format_string(
+            "a line of its own %d\nshared by ten pages %d", "id", (F.col("id") / 10).cast("long")).alias("text"))
+
+    index = line_dedup.LineIndex.empty(spark).insert(pages(0, 1005))
+    if too_full:  # such a filter is stored as null
+        index = replace(index, filters=index.filters.withColumn("filter", F.lit(None).cast("binary")))
+    keys = line_dedup.line_references(pages(1005, 2000), 10).select("key").distinct()
+    looked_up = index.may_hold(keys).count()
+    assert looked_up == keys.count() if too_full else 1 <= looked_up < 20
+    grown = index.insert(pages(1005, 2000))
+    kept = grown.clean(pages(0, 2000)).where("n_dropped = 0").select("doc_id")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 2000, 10))
+
+
+def test_line_dedup_of_an_empty_table(spark):
+    nothing = spark.createDataFrame([], "doc_id long, text string, n_lines string")
+    assert line_dedup.remove_repeated_lines(nothing).collect() == []
+
+
 def test_cuckoo_filter_forgets_only_what_is_deleted():
     hashes = np.random.default_rng(0).integers(0, 1 << 63, 40_000).astype(np.uint64)
     known = line_dedup.CuckooFilter.empty(len(hashes))
