@@ -9,15 +9,18 @@ from kelpie.session import materialize
 
 
 def follow_parents(parents: DataFrame) -> DataFrame:
-    """Follows parents (node, parent) up to the roots, halving paths."""
-    while True:
-        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
-        parents = materialize(parents.join(above, "parent", "left").select(
-            "node", F.coalesce("above", "parent").alias("parent"), F.col("above").isNotNull().alias("moved")), "parents")
-        moved = not parents.where("moved").isEmpty()
-        parents = parents.drop("moved")
-        if not moved:
-            return parents
+    """Follows parents (node, parent) up to the roots, halving paths.  Nodes
+    that have reached their root only show others the way."""
+    moving = parents.select("node", "parent", F.lit(False).alias("done"))
+    known, settled = moving, None
+    while settled is None or not moving.isEmpty():
+        above = known.select(F.col("node").alias("parent"), F.col("parent").alias("above"), F.col("done").alias("last"))
+        step = materialize(moving.join(above, "parent", "left").select(
+            "node", F.coalesce("above", "parent").alias("parent"), F.coalesce("last", F.lit(True)).alias("done")), "parents")
+        moving, arrived = step.where("not done"), step.where("done")
+        settled = arrived if settled is None else settled.unionByName(arrived)
+        known = settled.unionByName(moving)
+    return settled.drop("done")
 
 
 def components(links: DataFrame) -> DataFrame:

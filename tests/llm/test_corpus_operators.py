@@ -311,6 +311,17 @@ def test_hot_buckets_are_compared_in_small_cells(spark, monkeypatch):
     assert set(map(frozenset, found)) == expected
 
 
+def test_every_node_finds_its_root_at_any_depth(spark):
+    # One chain of 300 nodes, many of three and a pair
+    parent = {i: i - 1 for i in range(1, 300)} | {i: i - i % 3 for i in range(300, 600) if i % 3} | {701: 700}
+    roots = {}
+    for node in sorted(parent):
+        roots[node] = roots.get(parent[node], parent[node])
+    found = components.follow_parents(spark.createDataFrame(list(parent.items()), "node long, parent long"))
+    assert sorted(tuple(r) for r in found.collect()) == sorted(roots.items())
+    assert components.follow_parents(found.limit(0)).collect() == []
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.components(links).collect()}
