@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -49,21 +50,19 @@ class Network:
         k = len(flat) // 2
         self.weights, self.biases = list(flat[:k]), list(flat[k:])
 
-    def forward(self, x: np.ndarray, dropout: float = 0.0, rng=None):
+    def forward(self, x: np.ndarray, dropout: Dropout | None = None):
         """Outputs and the cached activations needed by ``backward``."""
         acts, masks = [x], []
         h = x
         last = len(self.weights) - 1
         for i, (w, b) in enumerate(zip(self.weights, self.biases)):
-            z = h @ w + b
+            z = h @ w
+            z += b
             if i < last:
-                h = np.maximum(z, 0.0)
-                if dropout > 0.0 and rng is not None:
-                    m = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
-                    h = h * m
-                    masks.append(m)
-                else:
-                    masks.append(None)
+                h = np.maximum(z, 0.0, out=z)
+                masks.append(dropout.mask(h.shape) if dropout else None)
+                if dropout:
+                    h *= masks[-1]
                 acts.append(h)
             else:
                 out = z
@@ -74,10 +73,10 @@ class Network:
             out = out - m - np.log(np.exp(out - m).sum(axis=1, keepdims=True))
         return out, acts, masks
 
-    def loss_and_grads(self, x: np.ndarray, y: np.ndarray, loss: str, dropout: float = 0.0, rng=None,
+    def loss_and_grads(self, x: np.ndarray, y: np.ndarray, loss: str, dropout: Dropout | None = None,
                        mean: bool = True):
         """Loss and gradients; summed over rows unless ``mean``."""
-        out, acts, masks = self.forward(x, dropout, rng)
+        out, acts, masks = self.forward(x, dropout)
         n = x.shape[0]
         if loss == "mse":
             pred = out[:, 0]
@@ -110,11 +109,32 @@ class Network:
             if i > 0:
                 delta = delta @ self.weights[i].T
                 if masks[i - 1] is not None:
-                    delta = delta * masks[i - 1]
-                delta = delta * (acts[i] > 0)
+                    delta *= masks[i - 1]
+                delta *= acts[i] > 0
         return gws + gbs
 
 
+class Dropout:
+    """Seeded masks that drop a share of the activations and scale up the rest.
+    A thread draws them ahead of their use."""
+
+    def __init__(self, share: float, seed: Sequence[int], ahead: ThreadPoolExecutor, size: int = 1 << 20):
+        self.share, self.size, self.ahead = share, size, ahead
+        self.rng, self.left = np.random.default_rng(seed), np.zeros(0)
+        self.later = ahead.submit(self._draw)
+
+    def _draw(self) -> np.ndarray:
+        return (self.rng.random(self.size) >= self.share) / (1.0 - self.share)
+
+    def mask(self, shape: tuple[int, ...]) -> np.ndarray:
+        size = math.prod(shape)
+        while len(self.left) < size:
+            self.left = np.concatenate([self.left, self.later.result()])
+            self.later = self.ahead.submit(self._draw)
+        drawn, self.left = self.left[:size], self.left[size:]
+        return drawn.reshape(shape)
+
+
 class Adam:
     """Adaptive-moment steps (default betas 0.9 and 0.999).  Each step also
     shrinks the parameters by the share ``lr * decay``."""
@@ -130,11 +150,22 @@ class Adam:
         self.t += 1
         out = []
         for i, (p, g) in enumerate(zip(params, grads)):
-            self.m[i] = self.b1 * self.m[i] + (1 - self.b1) * g
-            self.v[i] = self.b2 * self.v[i] + (1 - self.b2) * g * g
-            mh = self.m[i] / (1 - self.b1 ** self.t)
-            vh = self.v[i] / (1 - self.b2 ** self.t)
-            out.append(p * (1 - self.lr * self.decay) - self.lr * mh / (np.sqrt(vh) + self.eps))
+            part = (1 - self.b1) * g
+            self.m[i] *= self.b1
+            self.m[i] += part
+            np.multiply(g, 1 - self.b2, out=part)
+            part *= g
+            self.v[i] *= self.b2
+            self.v[i] += part
+            np.divide(self.v[i], 1 - self.b2 ** self.t, out=part)
+            np.sqrt(part, out=part)
+            part += self.eps
+            move = self.m[i] / (1 - self.b1 ** self.t)
+            move *= self.lr
+            move /= part
+            np.multiply(p, 1 - self.lr * self.decay, out=part)
+            part -= move
+            out.append(part)
         return out
 
 
@@ -158,6 +189,7 @@ def _batch_arrays(batch: pa.RecordBatch, features: Sequence[str], label: str):
 
 
 _VEC_SCHEMA = "k long, v double"
+DRAW_ROWS = 1 << 16
 
 
 def _flatten(arrays: list[np.ndarray]) -> np.ndarray:
@@ -238,12 +270,13 @@ def shuffled_place(key: str, count: int, epoch: int, seed: int) -> Column:
     were given at random, so are the batches."""
     draw = np.random.default_rng([seed, epoch])
     stride = next(s for s in map(int, draw.integers(1, max(count, 2), 1000)) if math.gcd(s, count) == 1)
-    return F.pmod(F.col(key).cast("decimal(38, 0)") * stride + int(draw.integers(count)), F.lit(count)).cast("long")
+    number = F.col(key).cast("long" if count < 1 << 31 else "decimal(38, 0)")  # the product must fit
+    return F.pmod(number * stride + int(draw.integers(count)), F.lit(count)).cast("long")
 
 
 def fit_mini_batch(df: DataFrame, key: str, features: Sequence[str], label: str, sizes: Sequence[int], head: str,
                    loss: str, lr: float, epochs: int, batch_size: int, seed: int, dropout: float = 0.0, decay: float = 0.0,
-                   task_rows: int = 1 << 16) -> list[tuple[Network, float]]:
+                   task_rows: int = 1 << 19) -> list[tuple[Network, float]]:
     """Mini-batch Adam: one step for each batch of the whole table, which is
     shuffled anew every epoch.  Returns the network and the mean batch loss
     after each epoch.
@@ -253,41 +286,62 @@ def fit_mini_batch(df: DataFrame, key: str, features: Sequence[str], label: str,
     table is stored.  Each step needs the one before it: tasks of at most
     ``task_rows`` rows (a whole number of batches) train one after the other and
     hand on weights and moments.  A larger table takes longer, but no more
-    memory, and a lost task repeats only its own steps.
+    memory, and a lost task repeats only its own steps.  While an epoch trains,
+    the other cores lay out the rows of the next one by task, so that each task
+    reads its own rows only.
     """
     cached = df.select(key, *features, label).persist()
     count, feats = cached.count(), list(features)
     net = Network.init(sizes, head, seed)
-    steps, like, history = Adam(net.params(), lr, decay=decay), net.params(), []
-    span = max(1, task_rows // batch_size) * batch_size
+    like, history = net.params(), []
+    weights, steps = _flatten(like), Adam([_flatten(like)], lr, decay=decay)
+    drawn = max(1, min(task_rows, DRAW_ROWS) // batch_size) * batch_size
+    span = max(1, task_rows // drawn) * drawn
+    tasks = -(-count // span)
+
+    def laid_out(epoch: int) -> DataFrame:
+        rows = cached.withColumn("_place", shuffled_place(key, count, epoch, seed)).drop(key)
+        rows = rows.withColumn("_task", F.floor(F.col("_place") / span))
+        if tasks > 1:
+            rows = rows.repartition(tasks, "_task").sortWithinPartitions("_task").persist()
+            rows.count()
+        return rows
 
     def job(start: int, epoch: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = [(b.column("_place").to_numpy(), *_batch_arrays(b, feats, label)) for b in batches if b.num_rows]
             places, x, y = (np.concatenate(parts) for parts in zip(*own))
-            order, draw, losses = np.argsort(places), np.random.default_rng([seed, epoch, start]), []
-            for at in range(0, len(order), batch_size):
-                batch = order[at:at + batch_size]
-                total, gradients = net.loss_and_grads(x[batch], y[batch], loss, dropout, draw)
-                net.set_params(steps.step(net.params(), gradients))
-                losses.append(total)
-            yield pa.record_batch({"losses": [losses], **{name: [_flatten(part)] for name, part in (
-                ("weights", net.params()), ("m", steps.m), ("v", steps.v))}})
+            order, now, losses = np.argsort(places), weights, []
+            with ThreadPoolExecutor(1) as ahead:
+                for at in range(0, len(order), batch_size):
+                    if at % drawn == 0:
+                        masks = Dropout(dropout, [seed, epoch, start + at], ahead) if dropout else None
+                    batch = order[at:at + batch_size]
+                    net.set_params(_unflatten(now, like))
+                    total, gradients = net.loss_and_grads(x[batch], y[batch], loss, masks)
+                    now, = steps.step([now], [_flatten(gradients)])
+                    losses.append(total)
+            yield pa.record_batch({"losses": [losses], "weights": [now], "m": steps.m, "v": steps.v})
         return run
 
-    for epoch in range(1, epochs + 1):
-        losses = []
-        for start in range(0, count, span):
-            place = shuffled_place(key, count, epoch, seed)
-            rows = cached.withColumn("_place", place).where(F.col("_place").between(start, start + span - 1))
-            done = rows.drop(key).repartition(1).mapInArrow(
-                job(start, epoch), "losses array<double>, weights array<double>, m array<double>, v array<double>").collect()[0]
-            net.set_params(_unflatten(np.array(done.weights), like))
-            steps.m, steps.v = (_unflatten(np.array(part), like) for part in (done.m, done.v))
-            steps.t += len(done.losses)
-            losses += done.losses
-        after = Network(list(sizes), head, list(net.weights), list(net.biases))
-        history.append((after, float(np.mean(losses)) if losses else math.nan))
+    with ThreadPoolExecutor(1) as ahead:
+        later = ahead.submit(laid_out, 1) if count else None
+        for epoch in range(1, epochs + 1):
+            losses, rows = [], later.result() if later else None
+            if count and epoch < epochs:
+                later = ahead.submit(laid_out, epoch + 1)
+            for task in range(tasks):
+                own = rows.where(F.col("_task") == task).drop("_task").coalesce(1)
+                done = own.mapInArrow(job(task * span, epoch), "losses array<double>, weights array<double>, "
+                                      "m array<double>, v array<double>").collect()[0]
+                weights, steps.m, steps.v = np.array(done.weights), [np.array(done.m)], [np.array(done.v)]
+                steps.t += len(done.losses)
+                losses += done.losses
+            if tasks > 1:
+                rows.unpersist()
+            after = Network(list(sizes), head)
+            after.set_params(_unflatten(weights, like))
+            history.append((after, float(np.mean(losses)) if losses else math.nan))
     cached.unpersist()
     return history
 
@@ -317,7 +371,6 @@ def predict(df: DataFrame, net: Network, features: Sequence[str], out_col: str =
     return df.select(*keep, *[c for c in feats if c not in keep]).mapInArrow(run, schema)
 
 
-
 def _stack(col: pa.Array) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in col.to_pylist()])
 

@@ -30,6 +30,14 @@ def test_mini_batches_do_not_depend_on_the_layout(spark):
     assert all(np.allclose(a, b) for a, b in zip(one[-1][0].params(), parts[-1][0].params()))
 
 
+def test_dropout_does_not_depend_on_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(networks, "DRAW_ROWS", 64)
+    table = spark.range(300).selectExpr("id k", "double(id % 7) a", "int(id % 7 > 3) y")
+    small, large = (networks.fit_mini_batch(table, "k", ["a"], "y", [1, 8, 2], "log_softmax", "nll", 0.02, 2, 32, 5,
+                                            dropout=0.2, task_rows=rows) for rows in (64, 256))
+    assert np.allclose([loss for _, loss in small], [loss for _, loss in large])
+
+
 def test_elites_close_in_on_the_optimum(spark):
     draw = np.random.default_rng(1)
     rows = [(g, i, float(v), -abs(float(v) - best)) for g, best in ((1, 3.0), (2, -1.0)) for i, v in enumerate(draw.normal(0, 2, 3000))]
