@@ -189,7 +189,7 @@ def _batch_arrays(batch: pa.RecordBatch, features: Sequence[str], label: str):
 
 
 _VEC_SCHEMA = "k long, v double"
-DRAW_ROWS = 1 << 16
+PART_ROWS, PIECE_ROWS, DRAW_ROWS = 1 << 20, 1 << 10, 1 << 16
 
 
 def _flatten(arrays: list[np.ndarray]) -> np.ndarray:
@@ -220,6 +220,20 @@ def _sum_vectors(emitted: DataFrame, size: int) -> np.ndarray:
     return out
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """The table cached in even parts, at least one for each core: every step
+    over it takes as long as its largest part."""
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // PART_ROWS))
+    return df.repartition(parts).persist()
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that a layer's activations fit the processor's cache."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PIECE_ROWS):
+            yield batch.slice(at, PIECE_ROWS)
+
+
 def gradient_sums(df: DataFrame, net: Network, features: Sequence[str], label: str, loss: str):
     """Loss and gradient sums over all rows, plus the row count."""
     feats, lab = list(features), label
@@ -228,9 +242,7 @@ def gradient_sums(df: DataFrame, net: Network, features: Sequence[str], label: s
 
     def run(batches):
         vec = np.zeros(size)
-        for b in batches:
-            if b.num_rows == 0:
-                continue
+        for b in _pieces(batches):
             x, y = _batch_arrays(b, feats, lab)
             l, g = net.loss_and_grads(x, y, loss, mean=False)
             vec += np.concatenate([[l, x.shape[0]], _flatten(g)])
@@ -249,7 +261,7 @@ def fit_full_batch(df: DataFrame, features: Sequence[str], label: str, sizes: Se
     reported for epoch ``e`` is measured at the weights after its step, which
     ``after_step`` may read or constrain.
     """
-    cached = df.select(*features, label).persist()
+    cached = _spread(df.select(*features, label))
     net = Network.init(sizes, head, seed)
     opt = optimizer(net.params(), lr)
     history = []

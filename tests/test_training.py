@@ -38,6 +38,11 @@ def test_dropout_does_not_depend_on_the_tasks(spark, monkeypatch):
     assert np.allclose([loss for _, loss in small], [loss for _, loss in large])
 
 
+def test_full_batch_steps_run_over_even_parts(spark):
+    parts = networks._spread(spark.range(8000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == spark.sparkContext.defaultParallelism and max(r["count"] for r in parts) <= 8000 // len(parts) + 1
+
+
 def test_elites_close_in_on_the_optimum(spark):
     draw = np.random.default_rng(1)
     rows = [(g, i, float(v), -abs(float(v) - best)) for g, best in ((1, 3.0), (2, -1.0)) for i, v in enumerate(draw.normal(0, 2, 3000))]
