@@ -384,40 +384,49 @@ def predict(df: DataFrame, net: Network, features: Sequence[str], out_col: str =
 
 
 def _stack(col: pa.Array) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in col.to_pylist()])
+    """Lists of equal length as the rows of a matrix."""
+    if col.null_count:
+        raise ValueError("a state is null")
+    lengths = np.diff(col.offsets.to_numpy())
+    if (lengths != lengths[0]).any():
+        raise ValueError("states differ in length")
+    return col.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(col), -1)
+
+
+def q_targets(df: DataFrame, target: Network, gamma: float) -> DataFrame:
+    """Blocks of logged steps, each a matrix in binary form: state, action and
+    ``r + gamma * (1 - done) * max_a Q(s', a)`` of the target network."""
+    def run(batches):
+        for b in _pieces(batches):
+            r, d = (b.column(name).to_numpy(zero_copy_only=False).astype(np.float64) for name in ("reward", "done"))
+            q_next = target.forward(_stack(b.column("next_state")))[0]
+            action = b.column("action").to_numpy(zero_copy_only=False)
+            block = np.column_stack([_stack(b.column("state")), action, r + gamma * (1.0 - d) * q_next.max(axis=1)])
+            yield pa.record_batch({"block": pa.array([block.tobytes()], pa.binary())})
 
+    return df.select("state", "action", "reward", "next_state", "done").mapInArrow(run, "block binary")
 
-def q_gradient_sums(df: DataFrame, online: Network, target: Network, gamma: float):
-    """Half squared TD error and its gradient, summed over logged steps.
 
-    Targets ``r + gamma * (1 - done) * max_a Q_target(s', a)`` come from the
-    target network inside the same task; Spark sums the per-task vectors.
-    """
+def q_gradient_sums(df: DataFrame, online: Network):
+    """Half squared TD error and its gradient, summed over the blocks of
+    ``q_targets``."""
     like = online.params()
     size = 2 + sum(a.size for a in like)
 
     def run(batches):
         vec = np.zeros(size)
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            x, xn = _stack(b.column("state")), _stack(b.column("next_state"))
-            a = b.column("action").to_numpy(zero_copy_only=False).astype(np.int64)
-            r = b.column("reward").to_numpy(zero_copy_only=False).astype(np.float64)
-            d = b.column("done").to_numpy(zero_copy_only=False).astype(np.float64)
-            q_next, _, _ = target.forward(xn)
-            y = r + gamma * (1.0 - d) * q_next.max(axis=1)
-            out, acts, masks = online.forward(x)
-            idx = np.arange(x.shape[0])
-            err = out[idx, a] - y
+        for block in (block for b in batches for block in b.column("block")):
+            rows = np.frombuffer(block.as_buffer()).reshape(-1, online.sizes[0] + 2)
+            a, idx = rows[:, -2].astype(np.int64), np.arange(len(rows))
+            out, acts, masks = online.forward(rows[:, :-2])
+            err = out[idx, a] - rows[:, -1]
             d_out = np.zeros_like(out)
             d_out[idx, a] = err
             g = online.backward(acts, masks, d_out)
-            vec += np.concatenate([[float(0.5 * (err ** 2).sum()), x.shape[0]], _flatten(g)])
+            vec += np.concatenate([[float(0.5 * (err ** 2).sum()), len(a)], _flatten(g)])
         yield _emit(vec)
 
-    cols = df.select("state", "action", "reward", "next_state", "done")
-    vec = _sum_vectors(cols.mapInArrow(run, _VEC_SCHEMA), size)
+    vec = _sum_vectors(df.mapInArrow(run, _VEC_SCHEMA), size)
     return float(vec[0]), _unflatten(vec[2:], like), int(round(vec[1]))
 
 
@@ -425,19 +434,25 @@ def fit_q(df: DataFrame, state_size: int, actions: int, hidden: Sequence[int] =
           lr: float = 1e-3, iterations: int = 100, sync_every: int = 20, seed: int = 42):
     """Fitted Q-iteration on logged transitions with a periodically copied
     target network; each iteration is one full-batch Adam step (one Spark
-    job).  Returns the online network and per-iteration (loss, synced)."""
-    cached = df.select("state", "action", "reward", "next_state", "done").persist()
+    job).  The targets change with the target network only, and are kept until
+    then.  Returns the online network and per-iteration (loss, synced)."""
+    cached = _spread(df.select("state", "action", "reward", "next_state", "done"))
     online = Network.init([state_size, *hidden, actions], "linear", seed)
-    target = Network([state_size, *hidden, actions], "linear")
-    target.set_params([p.copy() for p in online.params()])
     opt = Adam(online.params(), lr)
-    history = []
+    history, aimed = [], None
     for it in range(1, iterations + 1):
-        total, grads, n = q_gradient_sums(cached, online, target, gamma)
+        if aimed is None:
+            target = Network(online.sizes, "linear")
+            target.set_params([p.copy() for p in online.params()])
+            aimed = q_targets(cached, target, gamma).persist()
+        total, grads, n = q_gradient_sums(aimed, online)
         online.set_params(opt.step(online.params(), [g / n for g in grads]))
         synced = it % sync_every == 0
         if synced:
-            target.set_params([p.copy() for p in online.params()])
+            aimed.unpersist()
+            aimed = None
         history.append((it, total / n, synced))
+    if aimed is not None:
+        aimed.unpersist()
     cached.unpersist()
     return online, history

@@ -43,6 +43,27 @@ def test_full_batch_steps_run_over_even_parts(spark):
     assert len(parts) == spark.sparkContext.defaultParallelism and max(r["count"] for r in parts) <= 8000 // len(parts) + 1
 
 
+def test_q_steps_follow_the_target_network(spark):
+    draw = np.random.default_rng(2)
+    s, t = draw.normal(size=(2, 50, 3))
+    a, r, d = draw.integers(0, 2, 50), draw.normal(size=50), draw.random(50) < 0.2
+    rows = [(x.tolist(), float(i), float(v), y.tolist(), bool(e)) for x, i, v, y, e in zip(s, a, r, t, d)]
+    log = spark.createDataFrame(rows, "state array<double>, action double, reward double, next_state array<double>, done boolean")
+    _, history = networks.fit_q(log, 3, 2, (4,), 0.9, 0.01, 3, 2, 7)
+    net = networks.Network.init([3, 4, 2], "linear", 7)
+    steps, at = networks.Adam(net.params(), 0.01), np.arange(50)
+    for i, loss, synced in history:
+        if i in (1, 3):
+            aim = r + 0.9 * ~d * net.forward(t)[0].max(axis=1)
+        out, acts, masks = net.forward(s)
+        error = np.zeros_like(out)
+        error[at, a] = out[at, a] - aim
+        assert np.isclose(loss, (error ** 2).sum() / 100) and synced == (i == 2)
+        net.set_params(steps.step(net.params(), [g / 50 for g in net.backward(acts, masks, error)]))
+    blocks = networks.q_targets(log.coalesce(1), net, 0.9).collect()
+    assert np.allclose(np.frombuffer(blocks[0].block).reshape(50, 5)[:, -1], r + 0.9 * ~d * net.forward(t)[0].max(axis=1))
+
+
 def test_elites_close_in_on_the_optimum(spark):
     draw = np.random.default_rng(1)
     rows = [(g, i, float(v), -abs(float(v) - best)) for g, best in ((1, 3.0), (2, -1.0)) for i, v in enumerate(draw.normal(0, 2, 3000))]
