@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpie.plans import warehouse as W
-from kelpie.session import scratch_dir
+from kelpie.session import materialize, scratch_dir
 from kelpie.sources import xml as X
 from kelpie.sources.tables import _is_directory, read_table
 
@@ -94,6 +94,12 @@ class Warehouse:
         new.write.mode("append").parquet(self.path(table))
 
 
+def parsed_records(records: DataFrame, players: DataFrame) -> DataFrame:
+    """Game records with players and reject reason, written once: the games and
+    the rejects both read them, and parsing is the larger part of a load."""
+    return materialize(W.classify_records(W.game_records(records), players), "game-records")
+
+
 def load_warehouse(spark: SparkSession, tables_dir: str, root: str) -> Warehouse:
     """Loads everything in foreign-key order and returns the warehouse."""
     wh = Warehouse(spark, root)
@@ -111,7 +117,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str, root: str) -> Warehouse
     log = wh.read("AcceptedGames")
     start = log.agg(F.coalesce(F.max("game_id"), F.lit(0))).first()[0]
     records = read_table(spark, tables_dir, "game_texts").join(log.select("record_id"), "record_id", "left_anti")
-    load = W.load_games(records, wh.read("Players"), wh.read("Tournaments"), start_id=int(start), stored=log)
+    load = W.number_games(parsed_records(records, wh.read("Players")), wh.read("Tournaments"), start_id=int(start), stored=log)
     wh.insert_ignore("AcceptedGames", load.accepted)
     games = wh.read("AcceptedGames")
     wh.insert_ignore("Games", games)

@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 ROOT_TAG = "Chess"
 NULL_TEXT = "NULL"
 
-# A '>' inside text (not closing a tag) is escaped as well.
-_TEXT_GT = r"(?<!</?[A-Za-z][A-Za-z0-9_]{0,60})>"
+# A '>' inside text (not closing a tag) is escaped as well.  The pattern
+# begins with it, so that only the text before a '>' is looked at.
+_TEXT_GT = r">(?<!</?[A-Za-z][A-Za-z0-9_]{0,60}>)"
 
 
 def xml_ready(df: DataFrame, names: dict[str, str]) -> DataFrame:
